@@ -16,6 +16,8 @@ CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
 # An optional sign followed by ASCII digits and nothing else.
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+# The same, except text whose value is the missing mark -1 (such as -1 or -001).
+_USABLE_INTEGER_TEXT = r"\A(?!-0*1\z)[+-]?[0-9]+\z"
 
 # The value that marks a missing id or rating in the text formats.
 MISSING_MARK = -1
@@ -31,15 +33,15 @@ def strict_integer(col: Column | str, type_name: str = "bigint") -> Column:
 
     ``try_cast`` alone accepts padding, decimals and other forms the formats reject, so
     the text is matched first. Values outside the target type give NULL.
+    The text is referenced once (the extract yields empty text, hence NULL, when it does
+    not match), so the optimizer never copies the argument expression into branches.
     """
-    c = _col(col)
-    return F.when(c.rlike(_INTEGER_TEXT), c.try_cast(type_name))
+    return F.regexp_extract(_col(col), _INTEGER_TEXT, 0).try_cast(type_name)
 
 
 def usable_integer(col: Column | str, type_name: str = "bigint") -> Column:
     """A strict integer other than the missing mark -1; NULL when unusable."""
-    parsed = strict_integer(col, type_name)
-    return F.when(parsed != F.lit(MISSING_MARK), parsed)
+    return F.regexp_extract(_col(col), _USABLE_INTEGER_TEXT, 0).try_cast(type_name)
 
 
 def strip_trailing_commas(col: Column | str) -> Column:
