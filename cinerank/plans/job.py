@@ -2,7 +2,7 @@
 
 Run it with spark-submit::
 
-    spark-submit -m cinerank.plans.job \\
+    spark-submit --py-files cinerank.zip cinerank/plans/job.py \\
         --ratings <folder of rating files> --titles <catalogue file or folder> \\
         --output <report folder> -r 10 -m 3 -u 25 [--rejects <folder>]
 
@@ -27,13 +27,12 @@ from pyspark.sql import SparkSession
 
 from cinerank.operators.titles import valid_titles
 from cinerank.plans import report as report_plan
-from cinerank.plans.ingest import RatingTables, write_rejects
+from cinerank.plans.ingest import REJECTED_LINE_SCHEMA, RatingTables, write_rejects
 from cinerank.plans.sink import check_output_free, write_report_lines
 from cinerank.plans.storage import SnapshotTable, delete_own, shared_work_folder
 from cinerank.sources import landing
 from cinerank.sources import rating_files as rating_parser
 from cinerank.sources import title_lines as title_parser
-from cinerank.plans.ingest import REJECTED_LINE_SCHEMA
 
 
 def run_dissent_report_job(
