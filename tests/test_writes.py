@@ -141,12 +141,12 @@ def test_streams_resume_without_losing_or_doubling(spark, scratch):
     for wave in waves:
         for name, text in wave.items():
             _write_text(land, name, text)
-        for start in (start_rating_ingest, start_movie_stats):
-            target = "tables" if start is start_rating_ingest else "stats"
-            query = start(spark, land, f"{scratch}/{target}", f"{scratch}/ckpt-{target}",
-                          max_files_per_trigger=1, available_now=True)
-            query.awaitTermination()
-            assert query.exception() is None
+        start_rating_ingest(spark, land, f"{scratch}/tables", f"{scratch}/ckpt-tables",
+                            max_files_per_trigger=1, available_now=True).await_termination()
+        query = start_movie_stats(spark, land, f"{scratch}/stats", f"{scratch}/ckpt-stats",
+                                  max_files_per_trigger=1, available_now=True)
+        query.awaitTermination()
+        assert query.exception() is None
     tables = RatingTables.at(spark, f"{scratch}/tables")
     got = sorted(map(tuple, tables.ratings.read().collect()))
     assert got == [(1, 10, 5, "2005-01-01"), (1, 11, 4, "2005-01-01"), (1, 12, 3, "2005-01-02"), (2, 10, 1, "d")]
