@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.ordering import dissent_order, favourite_order, movie_order
 from cinerank.operators.ratings import user_stats
+from cinerank.plans.storage import checkpoint_folder
 
 
 def _check_count(name: str, value: int) -> None:
@@ -77,6 +78,7 @@ def dissent_ranking(coverage: DataFrame) -> DataFrame:
     per-partition counts are one small row per partition, safe to broadcast.
     Columns: customer_id, avg_rating, rank.
     """
+    checkpoint_folder(coverage.sparkSession)
     ordered = coverage.select("customer_id", "avg_rating").orderBy(*dissent_order())
     ordered = ordered.checkpoint(eager=True)
     part = F.spark_partition_id()

@@ -9,8 +9,8 @@ Run it with spark-submit::
 Steps:
 
 1. Read every rating file whole and parse it (the header names the movie); read the
-   catalogue line by line without CSV quoting. Unusable files and lines are dropped
-   and, with ``--rejects``, recorded there instead of failing the job.
+   catalogue line by line without CSV quoting. Unusable files and lines are dropped and
+   recorded under ``--rejects`` (by default ``<output>._rejects``) instead of failing.
 2. Store the parsed ratings once as Parquet in the shared work folder, so the three
    reads of the ranking plan scan columns instead of re-parsing text.
 3. Rank, pick the dissenters and their favourites, and write one headerless text part
@@ -27,7 +27,7 @@ from pyspark.sql import SparkSession
 
 from cinerank.operators.titles import valid_titles
 from cinerank.plans import report as report_plan
-from cinerank.plans.ingest import REJECTED_LINE_SCHEMA, RatingTables, write_rejects
+from cinerank.plans.ingest import BAD_CUSTOMER_SCHEMA, REJECTED_FILE_SCHEMA, REJECTED_LINE_SCHEMA
 from cinerank.plans.sink import check_output_free, write_report_lines
 from cinerank.plans.storage import SnapshotTable, delete_own, shared_work_folder
 from cinerank.sources import landing
@@ -35,6 +35,24 @@ from cinerank.sources import rating_files as rating_parser
 from cinerank.sources import title_lines as title_parser
 
 
+def write_job_rejects(spark: SparkSession, rejects_path: str, files, lines) -> None:
+    """Record unusable input of one run: bad customer lines, unusable files and lines.
+
+    Each report is a snapshot table, so a rerun replaces the reports of a stopped run
+    instead of adding to them.
+    """
+    root = rejects_path.rstrip("/")
+    SnapshotTable(spark, f"{root}/bad_customer_rows", BAD_CUSTOMER_SCHEMA).commit(
+        rating_parser.bad_customer_lines(rating_parser.rating_lines(files))
+    )
+    SnapshotTable(spark, f"{root}/rejected_files", REJECTED_FILE_SCHEMA).commit(
+        rating_parser.rejected_rating_files(files)
+    )
+    SnapshotTable(spark, f"{root}/rejected_title_lines", REJECTED_LINE_SCHEMA).commit(
+        title_parser.rejected_title_lines(lines)
+    )
+
+
 def run_dissent_report_job(
     spark: SparkSession,
     ratings_path: str,
@@ -51,11 +69,7 @@ def run_dissent_report_job(
 
     files = landing.read_rating_files(spark, ratings_path)
     lines = landing.read_title_lines(spark, titles_path)
-    if rejects_path:
-        write_rejects(RatingTables.at(spark, rejects_path), files)
-        SnapshotTable(
-            spark, f"{rejects_path.rstrip('/')}/rejected_title_lines", REJECTED_LINE_SCHEMA
-        ).commit(title_parser.rejected_title_lines(lines))
+    write_job_rejects(spark, rejects_path or f"{output_path.rstrip('/')}._rejects", files, lines)
 
     work = shared_work_folder(spark, "report-job")
     parsed_path = f"{work}/ratings"
@@ -77,7 +91,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("-r", "--min-ratings", type=int, required=True)
     parser.add_argument("-m", "--movies", type=int, required=True)
     parser.add_argument("-u", "--users", type=int, required=True)
-    parser.add_argument("--rejects", default=None, help="folder for reject reports")
+    parser.add_argument("--rejects", default=None, help="folder for reject reports (default: <output>._rejects)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("dissent-report").getOrCreate()
     run_dissent_report_job(

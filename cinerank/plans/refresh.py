@@ -13,7 +13,7 @@ from cinerank.operators.ratings import valid_ratings
 from cinerank.plans import report as report_plan
 from cinerank.plans.merge import merge_rating_files
 from cinerank.plans.sink import write_report_lines
-from cinerank.plans.storage import AppendTable
+from cinerank.plans.storage import AppendTable, checkpoint_folder
 
 
 def refresh_report_after_merge(
@@ -29,6 +29,7 @@ def refresh_report_after_merge(
     ``titles`` are valid catalogue rows. Returns customer_id, title, year, rating_date.
     """
     merge_rating_files(spark, ratings_table, new_files)
+    checkpoint_folder(spark)
     merged = valid_ratings(ratings_table.read())
     report = report_plan.dissent_report(merged, titles, params).checkpoint(eager=True)
     write_report_lines(spark, report_plan.report_lines(report), output_path)

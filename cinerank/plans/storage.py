@@ -90,14 +90,32 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def shared_work_folder(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the session's shared folder ``spark.checkpoint.dir``."""
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's shared folder for checkpoints and work tables.
+
+    It is ``spark.checkpoint.dir`` as the cluster sets it. Only a local session without
+    one gets a fresh temporary folder, since there every task runs on this machine.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
+    if base:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(base)
+        return base
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    return f"{base.rstrip('/')}/cinerank/{label}-{uuid.uuid4().hex}"
+    import tempfile
+
+    base = tempfile.mkdtemp(prefix="cinerank-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", base)
+    spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def shared_work_folder(spark: SparkSession, label: str) -> str:
+    """A fresh, unique folder under the session's shared checkpoint folder."""
+    return f"{checkpoint_folder(spark).rstrip('/')}/cinerank/{label}-{uuid.uuid4().hex}"
 
 
 class _NumberedFolders:

@@ -83,8 +83,8 @@ def test_job_from_files_to_one_report_file(spark, scratch):
     # Top movies: 3 (mean 4.0) and 1 (mean 4.33 but needs 3 ratings: it has 3) -> 1, 3.
     got = sorted(r.line for r in read_lines(spark, out).collect())
     assert got == ["1,Three,1999,2005-03-01", "2,One, the first,2000,2005-01-01"]
-    reasons = {os.path.basename(r.file_path): r.reason
-               for r in RatingTables.at(spark, rejects).rejected_files.read().collect()}
+    rejected = SnapshotTable(spark, f"{rejects}/rejected_files", "file_path string, reason string")
+    reasons = {os.path.basename(r.file_path): r.reason for r in rejected.read().collect()}
     assert reasons == {"movie_9.txt": "bad_movie_id", "empty.txt": "no_colon"}
     with pytest.raises(OutputExistsError):
         run_dissent_report_job(spark, ratings_dir, titles_dir, out, 3, 2, 2)
