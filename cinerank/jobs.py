@@ -13,6 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators import joins, ranking, ratings, titles
 from cinerank.plans import report as report_plan
+from cinerank.plans.export import exported_line_counts, write_rating_files
+from cinerank.plans.ingest import (
+    REJECTED_LINE_SCHEMA,
+    TITLE_ROW_SCHEMA,
+    RatingTables,
+    ingest_rating_files,
+    ingest_title_lines,
+)
+from cinerank.plans.sink import read_lines, write_report_lines
+from cinerank.plans.storage import SnapshotTable, shared_work_folder
 from cinerank.sources import rating_files as rating_parser
 from cinerank.sources import tables
 from cinerank.sources import title_lines as title_parser
@@ -217,19 +227,13 @@ def rejected_title_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ratings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every rating file into a stored table of distinct validated ratings."""
-    from cinerank.plans.ingest import RatingTables, ingest_rating_files
-    from cinerank.plans.storage import shared_work_folder
-
     stored = RatingTables.at(spark, shared_work_folder(spark, "ratings-ingest"))
-    ingest_rating_files(stored, tables.rating_files(spark, tables_dir))
+    ingest_rating_files(spark, stored, tables.rating_files(spark, tables_dir))
     return stored.ratings.read()
 
 
 def titles_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse catalogue lines into a stored catalogue table, one row per kept line."""
-    from cinerank.plans.ingest import REJECTED_LINE_SCHEMA, TITLE_ROW_SCHEMA, ingest_title_lines
-    from cinerank.plans.storage import SnapshotTable, shared_work_folder
-
     root = shared_work_folder(spark, "titles-ingest")
     table = SnapshotTable(spark, f"{root}/titles", TITLE_ROW_SCHEMA)
     rejects = SnapshotTable(spark, f"{root}/rejected_title_lines", REJECTED_LINE_SCHEMA)
@@ -239,9 +243,6 @@ def titles_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_files_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the cleaned ratings as one rating file per movie; rating lines per movie."""
-    from cinerank.plans.export import exported_line_counts, write_rating_files
-    from cinerank.plans.storage import shared_work_folder
-
     output = f"{shared_work_folder(spark, 'rating-files-export')}/files"
     write_rating_files(spark, tables.movie_ratings(spark, tables_dir), output)
     return exported_line_counts(spark, output)
@@ -249,9 +250,6 @@ def rating_files_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the report lines as one text part file and read the lines back."""
-    from cinerank.plans.sink import read_lines, write_report_lines
-    from cinerank.plans.storage import shared_work_folder
-
     output = f"{shared_work_folder(spark, 'report-sink')}/report"
     write_report_lines(spark, report_plan.report_lines(_stages(spark, tables_dir).report), output)
     return read_lines(spark, output)

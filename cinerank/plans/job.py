@@ -11,8 +11,9 @@ Steps:
 1. Read every rating file whole and parse it (the header names the movie); read the
    catalogue line by line without CSV quoting. Unusable files and lines are dropped and
    recorded under ``--rejects`` (by default ``<output>._rejects``) instead of failing.
-2. Store the parsed ratings once as Parquet in the shared work folder, so the three
-   reads of the ranking plan scan columns instead of re-parsing text.
+2. Parse the text once into a staged Parquet table in the shared work folder; the reject
+   reports and the distinct ratings come from it, and the ranking plan's three reads
+   scan the stored distinct ratings instead of re-parsing text.
 3. Rank, pick the dissenters and their favourites, and write one headerless text part
    file of comma-joined lines (unknown year as -1), published only when complete. An
    output path that already holds a complete report is refused before any work starts;
@@ -23,19 +24,25 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators.titles import valid_titles
 from cinerank.plans import report as report_plan
-from cinerank.plans.ingest import BAD_CUSTOMER_SCHEMA, REJECTED_FILE_SCHEMA, REJECTED_LINE_SCHEMA
+from cinerank.plans.ingest import (
+    BAD_CUSTOMER_SCHEMA,
+    REJECTED_FILE_SCHEMA,
+    REJECTED_LINE_SCHEMA,
+    ParsedDelivery,
+)
 from cinerank.plans.sink import check_output_free, write_report_lines
 from cinerank.plans.storage import SnapshotTable, delete_own, shared_work_folder
 from cinerank.sources import landing
-from cinerank.sources import rating_files as rating_parser
 from cinerank.sources import title_lines as title_parser
 
 
-def write_job_rejects(spark: SparkSession, rejects_path: str, files, lines) -> None:
+def write_job_rejects(
+    spark: SparkSession, rejects_path: str, delivery: ParsedDelivery, lines: DataFrame
+) -> None:
     """Record unusable input of one run: bad customer lines, unusable files and lines.
 
     Each report is a snapshot table, so a rerun replaces the reports of a stopped run
@@ -43,10 +50,10 @@ def write_job_rejects(spark: SparkSession, rejects_path: str, files, lines) -> N
     """
     root = rejects_path.rstrip("/")
     SnapshotTable(spark, f"{root}/bad_customer_rows", BAD_CUSTOMER_SCHEMA).commit(
-        rating_parser.bad_customer_lines(rating_parser.rating_lines(files))
+        delivery.bad_customer_rows()
     )
     SnapshotTable(spark, f"{root}/rejected_files", REJECTED_FILE_SCHEMA).commit(
-        rating_parser.rejected_rating_files(files)
+        delivery.rejected_files()
     )
     SnapshotTable(spark, f"{root}/rejected_title_lines", REJECTED_LINE_SCHEMA).commit(
         title_parser.rejected_title_lines(lines)
@@ -69,13 +76,13 @@ def run_dissent_report_job(
 
     files = landing.read_rating_files(spark, ratings_path)
     lines = landing.read_title_lines(spark, titles_path)
-    write_job_rejects(spark, rejects_path or f"{output_path.rstrip('/')}._rejects", files, lines)
-
     work = shared_work_folder(spark, "report-job")
-    parsed_path = f"{work}/ratings"
-    rating_parser.parse_rating_files(files).write.parquet(parsed_path)
     try:
-        valid = spark.read.parquet(parsed_path)
+        delivery = ParsedDelivery.stage(spark, files, f"{work}/parsed")
+        rejects = rejects_path or f"{output_path.rstrip('/')}._rejects"
+        write_job_rejects(spark, rejects, delivery, lines)
+        delivery.ratings().write.parquet(f"{work}/ratings")
+        valid = spark.read.parquet(f"{work}/ratings")
         titles = valid_titles(title_parser.parse_title_lines(lines))
         report = report_plan.dissent_report(valid, titles, params)
         write_report_lines(spark, report_plan.report_lines(report), output_path)

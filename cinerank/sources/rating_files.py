@@ -102,50 +102,53 @@ def _line_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def valid_rating_lines(lines: DataFrame) -> DataFrame:
-    """Typed ratings of the valid lines, before any de-duplication.
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every body line with its parse.
 
-    Columns: file_path, line_no, movie_id, customer_id, rating, rating_date.
+    Columns: file_path, line_no, movie_id, line, three (exactly three fields),
+    customer_id, rating, rating_date (NULL where unusable or not three fields).
     """
-    typed = _line_fields(lines).where("_three").select(
+    three = F.col("_three")
+    return _line_fields(lines).select(
         "file_path",
         "line_no",
         "movie_id",
-        usable_integer(trim_controls(F.get("_fields", 0)), "bigint").alias("customer_id"),
-        usable_integer(trim_controls(F.get("_fields", 1)), "int").alias("rating"),
-        trim_controls(F.get("_fields", 2)).alias("rating_date"),
+        "line",
+        three.alias("three"),
+        F.when(three, usable_integer(trim_controls(F.get("_fields", 0)), "bigint")).alias(
+            "customer_id"
+        ),
+        F.when(three, usable_integer(trim_controls(F.get("_fields", 1)), "int")).alias("rating"),
+        F.when(three, trim_controls(F.get("_fields", 2))).alias("rating_date"),
     )
-    return typed.where(F.col("customer_id").isNotNull() & F.col("rating").isNotNull())
 
 
-def bad_customer_lines(lines: DataFrame) -> DataFrame:
-    """Three-field lines whose customer id is not a usable integer, with their movie.
+def valid_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Typed ratings of the valid parsed lines.
 
-    Columns: file_path, line_no, movie_id, line (as stored).
+    Columns: file_path, line_no, movie_id, customer_id, rating, rating_date.
     """
-    customer = usable_integer(trim_controls(F.get("_fields", 0)), "bigint")
-    return (
-        _line_fields(lines)
-        .where(F.col("_three") & customer.isNull())
-        .select("file_path", "line_no", "movie_id", "line")
-    )
+    return parsed.where(
+        F.col("three") & F.col("customer_id").isNotNull() & F.col("rating").isNotNull()
+    ).select("file_path", "line_no", "movie_id", "customer_id", "rating", "rating_date")
 
 
-def parse_rating_files(files: DataFrame) -> DataFrame:
-    """Validated, de-duplicated ratings: one row per distinct rating of all files."""
-    return valid_rating_lines(rating_lines(files)).select(*RATING_COLUMNS).distinct()
+def bad_customers_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Three-field parsed lines without a usable customer. Columns: file_path, line_no, movie_id, line."""
+    return parsed.where(F.col("three") & F.col("customer_id").isNull()).select(
+        "file_path", "line_no", "movie_id", "line"
+    )
 
 
-def rejected_rating_files(files: DataFrame) -> DataFrame:
-    """Files that give no valid rating, with the reason.
+def rejected_from_parsed(headers: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Files that give no valid rating, from their headers and parsed lines.
 
     reason is ``no_colon`` (content has no colon), ``bad_movie_id`` (the text before the
     first colon is not a usable integer) or ``no_ratings`` (good header, no valid line).
-    The last case needs to know which files gave a rating: a semi-aggregate of valid
-    lines per file, one row per file, so the anti join stays small.
+    Knowing which files gave a rating takes a distinct over file paths, one row per file,
+    so the anti join stays small.
     """
-    headers = file_headers(files).select("file_path", "has_colon", "movie_id")
-    rated = valid_rating_lines(rating_lines(files)).select("file_path").distinct()
+    rated = valid_from_parsed(parsed).select("file_path").distinct()
     bad_header = headers.where(F.col("movie_id").isNull()).select(
         "file_path",
         F.when(F.col("has_colon"), F.lit("bad_movie_id")).otherwise(F.lit("no_colon")).alias(
@@ -159,3 +162,74 @@ def rejected_rating_files(files: DataFrame) -> DataFrame:
         .select("file_path", F.lit("no_ratings").alias("reason"))
     )
     return bad_header.unionByName(unrated)
+
+
+def valid_rating_lines(lines: DataFrame) -> DataFrame:
+    """Typed ratings of the valid lines, before any de-duplication.
+
+    Columns: file_path, line_no, movie_id, customer_id, rating, rating_date.
+    """
+    return valid_from_parsed(parsed_lines(lines))
+
+
+def bad_customer_lines(lines: DataFrame) -> DataFrame:
+    """Three-field lines whose customer id is not a usable integer, with their movie.
+
+    Columns: file_path, line_no, movie_id, line (as stored).
+    """
+    return bad_customers_from_parsed(parsed_lines(lines))
+
+
+def distinct_ratings_from_parsed(parsed: DataFrame) -> DataFrame:
+    """One row per distinct rating among the valid parsed lines."""
+    return valid_from_parsed(parsed).select(*RATING_COLUMNS).distinct()
+
+
+def parse_rating_files(files: DataFrame) -> DataFrame:
+    """Validated, de-duplicated ratings: one row per distinct rating of all files."""
+    return distinct_ratings_from_parsed(parsed_lines(rating_lines(files)))
+
+
+def rejected_rating_files(files: DataFrame) -> DataFrame:
+    """Files that give no valid rating, with the reason (see ``rejected_from_parsed``)."""
+    headers = file_headers(files).select("file_path", "has_colon", "movie_id")
+    return rejected_from_parsed(headers, parsed_lines(rating_lines(files)))
+
+
+def parsed_files(files: DataFrame) -> DataFrame:
+    """One pass over the text: a row per file (line_no 0) and a parsed row per body line.
+
+    File rows carry has_colon and movie_id; line rows carry the columns of
+    ``parsed_lines``. Stored once, this table feeds the ratings, the bad customer lines
+    and the unusable-file report without reading the text again.
+    Columns: file_path, line_no, has_colon, movie_id, line, three, customer_id, rating,
+    rating_date.
+    """
+    headers = file_headers(files)
+    usable = F.col("movie_id").isNotNull() & (F.col("body") != "")
+    pieces = F.when(usable, F.split(F.col("body"), "\n", -1)).otherwise(
+        F.array().cast("array<string>")
+    )
+    # Position 0 stands for the file itself; body lines follow from 1.
+    rows = headers.select(
+        "file_path",
+        "has_colon",
+        "movie_id",
+        F.posexplode(F.concat(F.array(F.lit(None).cast("string")), pieces)).alias("pos", "line"),
+    ).select("file_path", F.col("pos").cast("int").alias("line_no"), "has_colon", "movie_id", "line")
+    # One projection for file rows and line rows, so the text is read and split once; a
+    # file row has no line, hence no fields, and its parse columns stay NULL.
+    three = F.col("_three") & F.col("line").isNotNull()
+    return _line_fields(rows).select(
+        "file_path",
+        "line_no",
+        "has_colon",
+        "movie_id",
+        "line",
+        F.when(F.col("line").isNotNull(), F.coalesce(three, F.lit(False))).alias("three"),
+        F.when(three, usable_integer(trim_controls(F.get("_fields", 0)), "bigint")).alias(
+            "customer_id"
+        ),
+        F.when(three, usable_integer(trim_controls(F.get("_fields", 1)), "int")).alias("rating"),
+        F.when(three, trim_controls(F.get("_fields", 2))).alias("rating_date"),
+    )

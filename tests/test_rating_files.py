@@ -114,3 +114,27 @@ def test_repeats_collapse_across_files_of_one_movie(spark):
 def test_movie_id_is_64_bit(spark):
     files = _files(spark, [("big.txt", "5000000000:\n6000000000,3,d")])
     assert [tuple(r) for r in rp.parse_rating_files(files).collect()] == [(5000000000, 6000000000, 3, "d")]
+
+
+def test_staged_delivery_matches_direct_parsing(spark, scratch):
+    from cinerank.plans.ingest import ParsedDelivery
+
+    files = _files(
+        spark,
+        [
+            ("a.txt", "1:\n" + DIRTY_BODY + "\n\n"),
+            ("empty.txt", ""),
+            ("bom.txt", "﻿5:\n1,2,2005-01-01"),
+            ("header_only.txt", "5:\n"),
+            ("good.txt", "5:\r\n1,2,2005-01-01\r\n"),
+        ],
+    )
+    delivery = ParsedDelivery.stage(spark, files, f"{scratch}/parsed")
+
+    def same(a, b):
+        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+    same(delivery.ratings(), rp.parse_rating_files(files))
+    same(delivery.bad_customer_rows(), rp.bad_customer_lines(rp.rating_lines(files)))
+    same(delivery.rejected_files(), rp.rejected_rating_files(files))
+    same(delivery.lines.select("file_path", "line_no", "movie_id", "line"), rp.rating_lines(files))
