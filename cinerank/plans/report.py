@@ -18,9 +18,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.functions.ordering import dissent_order, favourite_order, movie_order
+
 from cinerank.operators.joins import (
     ratings_of_movies,
     ratings_of_users,
@@ -111,21 +113,71 @@ def report_lines(report: DataFrame) -> DataFrame:
 def dissent_report_sweep(
     valid: DataFrame, titles: DataFrame, param_sets: list[DissentParams]
 ) -> DataFrame:
-    """Reports for several parameter sets at once, each tagged with its r, m and u.
-
-    The sets are independent plans over the same inputs; Spark reuses the identical
-    de-duplication and statistics exchanges between them instead of recomputing them.
+    """Reports for several parameter sets at once, each row tagged with its r, m and u.
+
+    The sets share one plan instead of repeating the report per set: per-movie statistics
+    are computed once; the ratings of every set's top movies come from one scan, filtered
+    by a broadcast semi join on their ids and tagged through a broadcast of (set, movie)
+    pairs (at most the sum of M rows); the ratings of every set's dissenters likewise,
+    with (set, customer) pairs (at most the sum of U rows). The rating table is read
+    three times whatever the number of sets, and only the first read is shuffled whole. Per-set top-k selections filter on the largest M or U first, a constant, so
+    Spark keeps a partial ``WindowGroupLimit`` before each shuffle.
     """
-    parts = [
-        dissent_report(valid, titles, p).select(
-            F.lit(p.min_ratings).cast("int").alias("r"),
-            F.lit(p.n_movies).cast("int").alias("m"),
-            F.lit(p.n_users).cast("int").alias("u"),
-            *REPORT_COLUMNS,
+    if not param_sets:
+        raise ValueError("param_sets must not be empty")
+    set_keys = ["r", "m", "u"]
+    sets = F.array(
+        *[
+            F.struct(
+                F.lit(p.min_ratings).cast("int").alias("r"),
+                F.lit(p.n_movies).cast("int").alias("m"),
+                F.lit(p.n_users).cast("int").alias("u"),
+            )
+            for p in param_sets
+        ]
+    )
+    max_m = max(p.n_movies for p in param_sets)
+    max_u = max(p.n_users for p in param_sets)
+
+    titled = titled_movie_stats(movie_stats(valid), titles)
+    per_set = titled.select("*", F.inline(sets)).where(F.col("n_ratings") >= F.col("r"))
+    movie_rank = F.row_number().over(Window.partitionBy(*set_keys).orderBy(*movie_order()))
+    top = (
+        per_set.withColumn("_rank", movie_rank)
+        .where(F.col("_rank") <= max_m)
+        .where(F.col("_rank") <= F.col("m"))
+        .select(*set_keys, "movie_id")
+        .distinct()
+    )
+
+    # The semi join on the union of top movie ids is pushed below the de-duplication,
+    # so only those movies' ratings are shuffled again; the set tag is attached after.
+    top_ratings = ratings_of_movies(valid, top.select("movie_id").distinct(), bounded=True).join(
+        F.broadcast(top), "movie_id"
+    )
+    coverage = (
+        top_ratings.groupBy(*set_keys, "customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_ratings"),
+            (F.sum("rating") / F.count(F.lit(1))).alias("avg_rating"),
         )
-        for p in param_sets
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+        .where(F.col("n_ratings") == F.col("m"))
+    )
+    user_rank = F.row_number().over(Window.partitionBy(*set_keys).orderBy(*dissent_order()))
+    dissenters = (
+        coverage.withColumn("_rank", user_rank)
+        .where(F.col("_rank") <= max_u)
+        .where(F.col("_rank") <= F.col("u"))
+        .select(*set_keys, "customer_id")
+    )
+
+    their_ratings = ratings_of_users(
+        valid, dissenters.select("customer_id").distinct(), bounded=True
+    ).join(F.broadcast(dissenters), "customer_id")
+    titled_theirs = their_ratings.join(titles.select("movie_id", "year", "title"), "movie_id")
+    by_customer = Window.partitionBy(*set_keys, "customer_id").orderBy(*favourite_order())
+    return (
+        titled_theirs.withColumn("_rn", F.row_number().over(by_customer))
+        .where(F.col("_rn") == 1)
+        .select(*set_keys, *REPORT_COLUMNS)
+    )

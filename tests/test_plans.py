@@ -36,3 +36,10 @@ def test_scans_read_only_needed_columns(spark):
 def test_no_single_partition_window_over_unbounded_rows(spark):
     plan = _plan(jobs.dissent_ranking(spark, tables_dir("sf0.01")))
     assert "Window [row_number()" not in plan.replace("windowspecdefinition(customer_id", "")
+
+
+def test_sweep_reads_ratings_three_times_for_any_number_of_sets(spark):
+    plan = _plan(jobs.dissent_report_sweep(spark, tables_dir("sf0.01")))
+    assert plan.count("movie_ratings.parquet") == 3
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+    assert plan.count("WindowGroupLimit") >= 4
