@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.plans.storage import is_committed, path_exists, rename
+from cinerank.plans.storage import is_committed, make_dirs, path_exists, rename
 
 
 class OutputExistsError(FileExistsError):
@@ -29,6 +29,9 @@ def check_output_free(spark: SparkSession, output_path: str) -> None:
 
 def _publish(spark: SparkSession, attempt: str, output_path: str) -> None:
     check_output_free(spark, output_path)
+    parent = output_path.rstrip("/").rsplit("/", 1)[0]
+    if parent and not path_exists(spark, parent):
+        make_dirs(spark, parent)
     if path_exists(spark, output_path):
         rename(spark, output_path, f"{output_path}._partial-{uuid.uuid4().hex}")
     rename(spark, attempt, output_path)

@@ -155,3 +155,16 @@ def test_streams_resume_without_losing_or_doubling(spark, scratch):
     stats = {r.movie_id: (r.n_ratings, r.avg_rating) for r in read_movie_stats(spark, f"{scratch}/stats").collect()}
     assert stats == {1: (3, 4.0), 2: (1, 1.0)}
     assert valid_ratings(tables.ratings.read()).count() == 4
+
+
+def test_job_command_line(spark, scratch):
+    from cinerank.plans.job import main
+
+    ratings_dir, titles_dir = _stage_job_inputs(scratch)
+    out = f"{scratch}/nested/reports/out"
+    main(["--ratings", ratings_dir, "--titles", titles_dir, "--output", out, "-r", "3", "-m", "2", "-u", "2"])
+    assert sorted(r.line for r in read_lines(spark, out).collect()) == [
+        "1,Three,1999,2005-03-01",
+        "2,One, the first,2000,2005-01-01",
+    ]
+    assert os.path.isdir(f"{out}._rejects/rejected_files")
