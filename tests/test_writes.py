@@ -72,6 +72,9 @@ def _stage_job_inputs(root: str) -> tuple[str, str]:
         _write_text(f"{ratings_dir}/feed-0{movie}", f"movie_{movie}.txt", f"{movie}:\n{body}")
     _write_text(f"{ratings_dir}/feed-09", "movie_9.txt", " 9:\n1,1,2005-01-01\n")
     _write_text(f"{ratings_dir}/feed-09", "empty.txt", "")
+    # Made-up junk bytes that are not UTF-8, in an otherwise valid file.
+    with open(f"{ratings_dir}/feed-09/movie_8.txt", "wb") as handle:
+        handle.write(b"8:\n\xff\xfe,1,d\n")
     _write_text(titles_dir, "titles.txt", "1,2000,One, the first\n2,NULL,Two\n3,1999,Three\r\n4,2000\n\n")
     return ratings_dir, titles_dir
 
@@ -85,7 +88,7 @@ def test_job_from_files_to_one_report_file(spark, scratch):
     assert got == ["1,Three,1999,2005-03-01", "2,One, the first,2000,2005-01-01"]
     rejected = SnapshotTable(spark, f"{rejects}/rejected_files", "file_path string, reason string")
     reasons = {os.path.basename(r.file_path): r.reason for r in rejected.read().collect()}
-    assert reasons == {"movie_9.txt": "bad_movie_id", "empty.txt": "no_colon"}
+    assert reasons == {"movie_9.txt": "bad_movie_id", "empty.txt": "no_colon", "movie_8.txt": "no_ratings"}
     with pytest.raises(OutputExistsError):
         run_dissent_report_job(spark, ratings_dir, titles_dir, out, 3, 2, 2)
 
