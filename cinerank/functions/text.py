@@ -19,9 +19,6 @@ _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # The same, except text whose value is the missing mark -1 (such as -1 or -001).
 _USABLE_INTEGER_TEXT = r"\A(?!-0*1\z)[+-]?[0-9]+\z"
 
-# The value that marks a missing id or rating in the text formats.
-MISSING_MARK = -1
-
 
 def trim_controls(col: Column | str) -> Column:
     """Remove characters up to U+0020 (spaces, tabs, CR, ...) from both ends."""
