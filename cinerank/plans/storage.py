@@ -18,11 +18,16 @@ names only; no data passes through it.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
-_VERSION_PREFIX = "v"
+# Entries are partition folders ``batch=<number>-<attempt>`` so a reader can load the root
+# once and let partition pruning keep the committed entries.
+BATCH_COLUMN = "batch"
+_VERSION_PREFIX = f"{BATCH_COLUMN}="
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -118,15 +123,36 @@ def shared_work_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/cinerank/{label}-{uuid.uuid4().hex}"
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Hash buckets of one column, stored as partition folders ``<name>=<n>``.
+
+    A reader that needs only some key values reads only their buckets' folders, which
+    Spark never lists or opens for the rest.
+    """
+
+    column: str
+    count: int
+    name: str
+
+    def of(self, col: Column | str | None = None) -> Column:
+        value = F.col(self.column) if col is None else (F.col(col) if isinstance(col, str) else col)
+        return F.pmod(F.xxhash64(value), F.lit(self.count)).cast("int")
+
+
 class _NumberedFolders:
-    """Folders ``v<number>-<attempt>`` under a root; a number counts once one of its
+    """Folders ``batch=<number>-<attempt>`` under a root; a number counts once one of its
     attempts is committed. A retried write takes a new attempt folder, so a stopped
     attempt is never overwritten or deleted, only ignored."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, buckets: Buckets | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.buckets = buckets
+        self.columns = [field.name for field in spark.createDataFrame([], schema).schema.fields]
 
     def _attempts(self) -> dict[int, list[str]]:
         found: dict[int, list[str]] = {}
@@ -162,13 +188,44 @@ class _NumberedFolders:
         if existing is not None:
             return existing
         folder = f"{self.root}/{_VERSION_PREFIX}{number:012d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(folder)
+        if self.buckets is None:
+            df.write.mode("errorifexists").parquet(folder)
+        else:
+            (
+                df.withColumn(self.buckets.name, self.buckets.of())
+                .write.mode("errorifexists")
+                .partitionBy(self.buckets.name)
+                .parquet(folder)
+            )
         return folder
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame | None:
+        """The root read as one partitioned table, kept to the given entry folders."""
         if not folders:
+            return None
+        schema = f"{self.schema}, {BATCH_COLUMN} string"
+        if self.buckets is not None:
+            schema = f"{schema}, {self.buckets.name} int"
+        names = [folder.rsplit("/", 1)[1][len(_VERSION_PREFIX) :] for folder in folders]
+        return (
+            self.spark.read.schema(schema)
+            .parquet(self.root)
+            .where(F.col(BATCH_COLUMN).isin(names))
+        )
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        scanned = self._scan(folders)
+        if scanned is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return scanned.select(*self.columns)
+
+    def _read_buckets(self, folders: list[str], values: list[int]) -> DataFrame:
+        if self.buckets is None:
+            raise ValueError(f"{self.root} is not stored in buckets")
+        scanned = self._scan(folders)
+        if scanned is None or not values:
+            return self.spark.createDataFrame([], self.schema)
+        return scanned.where(F.col(self.buckets.name).isin(values)).select(*self.columns)
 
 
 class SnapshotTable(_NumberedFolders):
@@ -187,5 +244,9 @@ class AppendTable(_NumberedFolders):
     def read(self) -> DataFrame:
         return self._read(self.committed_folders())
 
+    def read_buckets(self, values: list[int]) -> DataFrame:
+        """The rows whose bucket is one of ``values``, reading only those folders."""
+        return self._read_buckets(self.committed_folders(), values)
+
     def append(self, df: DataFrame, number: int | None = None) -> str:
         return self.write_number(df, self.next_number() if number is None else number)

@@ -11,7 +11,7 @@ import pytest
 
 from cinerank.operators.ratings import valid_ratings
 from cinerank.plans.export import export_ratings, exported_line_counts, write_rating_files
-from cinerank.plans.ingest import CATALOGUE_SCHEMA, RATING_SCHEMA, RatingTables
+from cinerank.plans.ingest import CATALOGUE_SCHEMA, RATING_SCHEMA, RatingTables, rating_table
 from cinerank.plans.job import run_dissent_report_job
 from cinerank.plans.merge import commit_title_upsert, merge_rating_files
 from cinerank.plans.sink import OutputExistsError, read_lines, read_report, write_report_lines
@@ -104,8 +104,13 @@ def test_job_replaces_partial_output_of_a_stopped_run(spark, scratch):
     assert os.path.exists(f"{out}/_SUCCESS")
 
 
-def test_merge_adds_only_new_rows_and_is_idempotent(spark, scratch):
-    table = AppendTable(spark, f"{scratch}/ratings", RATING_SCHEMA)
+@pytest.mark.parametrize("bucketed", [True, False])
+def test_merge_adds_only_new_rows_and_is_idempotent(spark, scratch, bucketed):
+    table = (
+        rating_table(spark, f"{scratch}/ratings")
+        if bucketed
+        else AppendTable(spark, f"{scratch}/ratings", RATING_SCHEMA)
+    )
     table.append(spark.createDataFrame(RATINGS, RATING_SCHEMA))
     files = spark.createDataFrame(
         [("f1", "1:\n10,5,2005-01-01\n10,5,2005-01-09\n11,3,\r\n"), ("f2", "4:\n1,1,d")],
@@ -118,6 +123,7 @@ def test_merge_adds_only_new_rows_and_is_idempotent(spark, scratch):
     assert once == twice
     assert len(once) == len(RATINGS) + 2
     assert (1, 10, 5, "2005-01-09") in once and (4, 1, 1, "d") in once
+    assert table.read().columns == ["movie_id", "customer_id", "rating", "rating_date"]
 
 
 def test_title_upsert_latest_line_wins(spark, scratch):
@@ -171,3 +177,21 @@ def test_job_command_line(spark, scratch):
         "2,One, the first,2000,2005-01-01",
     ]
     assert os.path.isdir(f"{out}._rejects/rejected_files")
+
+
+def test_bucketed_table_reads_only_requested_buckets(spark, scratch):
+    from pyspark.sql import functions as F
+
+    table = rating_table(spark, f"{scratch}/ratings")
+    rows = spark.createDataFrame(
+        [(m, c, 3, "d") for m in range(1, 40) for c in range(3)], RATING_SCHEMA
+    )
+    table.append(rows)
+    table.append(rows.where(F.col("movie_id") < 5))
+    bucket_of_7 = rows.where(F.col("movie_id") == 7).select(table.buckets.of().alias("b")).first()["b"]
+    got = table.read_buckets([bucket_of_7])
+    assert got.where(F.col("movie_id") == 7).count() == 3
+    assert got.select(table.buckets.of().alias("b")).distinct().collect() == [(bucket_of_7,)]
+    assert table.read().count() == 39 * 3 + 4 * 3
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "movie_bucket" in plan
