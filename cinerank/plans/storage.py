@@ -191,8 +191,12 @@ class _NumberedFolders:
         if self.buckets is None:
             df.write.mode("errorifexists").parquet(folder)
         else:
+            # Rebalancing on the bucket keeps each bucket in few, full-sized files: adaptive
+            # execution splits a hot movie's bucket and merges small ones, instead of
+            # every task writing a small file into every bucket.
             (
                 df.withColumn(self.buckets.name, self.buckets.of())
+                .hint("rebalance", self.buckets.name)
                 .write.mode("errorifexists")
                 .partitionBy(self.buckets.name)
                 .parquet(folder)
