@@ -9,6 +9,10 @@ stopped one. The tables here build on that:
 * ``AppendTable``: each commit adds a numbered batch folder; readers take the union of
   the committed batches. Adding rows never rewrites what is stored.
 
+Entries are Hive-style partition folders ``batch=<number>-<attempt>`` (and, for a
+bucketed table, ``<bucket>=<n>`` below them), so a reader loads the root as one
+partitioned table and partition pruning keeps only committed entries and wanted buckets.
+
 A stopped write leaves a folder without the marker, which readers ignore and the next
 commit skips over, so the stored table stays whole. Paths may be on any Hadoop file
 system (HDFS, object stores, local), and all listing happens on the driver over folder
