@@ -167,13 +167,20 @@ class _NumberedFolders:
         return found
 
     def committed(self) -> dict[int, str]:
-        """Number -> the first committed attempt folder of that number."""
-        result = {}
-        for number, folders in sorted(self._attempts().items()):
-            done = [f for f in folders if is_committed(self.spark, f)]
-            if done:
-                result[number] = done[0]
-        return result
+        """Number -> the first committed attempt folder of that number.
+
+        One glob over ``batch=*/_SUCCESS`` finds every committed entry in a single
+        listing, however many batches a long-running stream has written.
+        """
+        fs, pattern = _fs_path(self.spark, f"{self.root}/{_VERSION_PREFIX}*/{SUCCESS_MARKER}")
+        statuses = fs.globStatus(pattern) or []
+        done = sorted(status.getPath().getParent().getName() for status in statuses)
+        result: dict[int, str] = {}
+        for name in done:
+            number = name[len(_VERSION_PREFIX) :].partition("-")[0]
+            if number.isdigit() and int(number) not in result:
+                result[int(number)] = f"{self.root}/{name}"
+        return dict(sorted(result.items()))
 
     def committed_folders(self) -> list[str]:
         return list(self.committed().values())
