@@ -145,7 +145,8 @@ def test_streams_resume_without_losing_or_doubling(spark, scratch):
     land = f"{scratch}/landing"
     waves = [
         {"a.txt": "1:\n10,5,2005-01-01\n11,4,2005-01-01\n", "bad.txt": "x:\n1,1,1"},
-        {"a_r1.txt": "1:\n10,5,2005-01-01\n12,3,2005-01-02\n", "b.txt": "2:\n10,1,d\nu1,2,d\n"},
+        {"a_r1.txt": "1:\n10,5,2005-01-01\n12,3,2005-01-02\n", "b.txt": "2:\n10,1,d\nu1,2,d\n",
+         "empty.txt": ""},
     ]
     for wave in waves:
         for name, text in wave.items():
@@ -160,7 +161,8 @@ def test_streams_resume_without_losing_or_doubling(spark, scratch):
     got = sorted(map(tuple, tables.ratings.read().collect()))
     assert got == [(1, 10, 5, "2005-01-01"), (1, 11, 4, "2005-01-01"), (1, 12, 3, "2005-01-02"), (2, 10, 1, "d")]
     assert [r.line for r in tables.bad_customer_rows.read().collect()] == ["u1,2,d"]
-    assert [r.reason for r in tables.rejected_files.read().collect()] == ["bad_movie_id"]
+    reasons = sorted((os.path.basename(r.file_path), r.reason) for r in tables.rejected_files.read().collect())
+    assert reasons == [("bad.txt", "bad_movie_id"), ("empty.txt", "no_colon")]
     stats = {r.movie_id: (r.n_ratings, r.avg_rating) for r in read_movie_stats(spark, f"{scratch}/stats").collect()}
     assert stats == {1: (3, 4.0), 2: (1, 1.0)}
     assert valid_ratings(tables.ratings.read()).count() == 4
