@@ -115,3 +115,8 @@ def test_negative_parameters_are_refused(spark):
 
     with pytest.raises(ValueError):
         DissentParams(10, -1, 3)
+
+
+def test_zero_movies_or_users_give_an_empty_report(spark):
+    assert _report(spark, _tie_ratings(spark), TITLES, DissentParams(2, 0, 5)).count() == 0
+    assert _report(spark, _tie_ratings(spark), TITLES, DissentParams(2, 5, 0)).count() == 0
