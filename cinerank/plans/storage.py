@@ -244,10 +244,19 @@ class _NumberedFolders:
 
 
 class SnapshotTable(_NumberedFolders):
-    """A table replaced whole on each commit; readers see the newest committed version."""
+    """A table replaced whole on each commit; readers see the newest committed version.
+
+    Only the newest folder is read, so older versions, kept as history, cost no listing.
+    """
 
     def read(self) -> DataFrame:
-        return self._read(self.committed_folders()[-1:])
+        folders = self.committed_folders()
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        schema = self.schema
+        if self.buckets is not None:
+            schema = f"{schema}, {self.buckets.name} int"
+        return self.spark.read.schema(schema).parquet(folders[-1]).select(*self.columns)
 
     def commit(self, df: DataFrame, number: int | None = None) -> str:
         return self.write_number(df, self.next_number() if number is None else number)

@@ -197,3 +197,15 @@ def test_bucketed_table_reads_only_requested_buckets(spark, scratch):
     assert table.read().count() == 39 * 3 + 4 * 3
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "movie_bucket" in plan
+
+
+def test_tables_read_empty_commits(spark, scratch):
+    snapshot = SnapshotTable(spark, f"{scratch}/snapshot", "a int, b string")
+    snapshot.commit(spark.createDataFrame([(1, "x")], "a int, b string"))
+    snapshot.commit(spark.createDataFrame([], "a int, b string"))
+    assert snapshot.read().collect() == [] and snapshot.read().columns == ["a", "b"]
+    table = AppendTable(spark, f"{scratch}/append", "a int, b string")
+    table.append(spark.createDataFrame([], "a int, b string"))
+    assert table.read().collect() == []
+    table.append(spark.createDataFrame([(2, "y")], "a int, b string"))
+    assert [tuple(r) for r in table.read().collect()] == [(2, "y")]
