@@ -48,25 +48,35 @@ def run(spark: SparkSession, argv: list[str]) -> None:
     """Parse ``argv`` and run the chosen job in ``spark``."""
     parser = argparse.ArgumentParser(prog="cinerank", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
-    for name in ("ingest-ratings", "merge-ratings"):
-        sub = commands.add_parser(name)
-        sub.add_argument("--files", required=True)
-        sub.add_argument("--tables", required=True)
-    for name in ("ingest-titles", "upsert-titles"):
-        sub = commands.add_parser(name)
-        sub.add_argument("--lines", required=True)
-        sub.add_argument("--table", required=True)
-    sub = commands.add_parser("export-ratings")
-    sub.add_argument("--tables", required=True)
-    sub.add_argument("--output", required=True)
-    sub = commands.add_parser("stream-ratings")
-    sub.add_argument("--landing", required=True)
-    sub.add_argument("--tables", required=True)
-    sub.add_argument("--checkpoint", required=True)
-    sub.add_argument("--stats", default=None)
+    files_help = "folder of landed rating files (searched recursively for *.txt)"
+    tables_help = "root of the rating table and its reject tables"
+    for name, text in (
+        ("ingest-ratings", "parse rating files into a new batch of the rating table"),
+        ("merge-ratings", "add the ratings of new files that the rating table lacks"),
+    ):
+        sub = commands.add_parser(name, help=text, description=text)
+        sub.add_argument("--files", required=True, help=files_help)
+        sub.add_argument("--tables", required=True, help=tables_help)
+    for name, text in (
+        ("ingest-titles", "parse catalogue lines into a new catalogue version"),
+        ("upsert-titles", "replace each listed id's rows by its latest catalogue line"),
+    ):
+        sub = commands.add_parser(name, help=text, description=text)
+        sub.add_argument("--lines", required=True, help="catalogue text file or folder")
+        sub.add_argument("--table", required=True, help="root of the catalogue table")
+    text = "write the stored ratings as one rating file per movie"
+    sub = commands.add_parser("export-ratings", help=text, description=text)
+    sub.add_argument("--tables", required=True, help=tables_help)
+    sub.add_argument("--output", required=True, help="output folder; must not exist")
+    text = "ingest rating files as they land, optionally with running movie statistics"
+    sub = commands.add_parser("stream-ratings", help=text, description=text)
+    sub.add_argument("--landing", required=True, help="folder where rating files land")
+    sub.add_argument("--tables", required=True, help=tables_help + ", owned by the stream")
+    sub.add_argument("--checkpoint", required=True, help="streaming checkpoint folder")
+    sub.add_argument("--stats", default=None, help="root of the running movie statistics")
     sub.add_argument("--max-files-per-trigger", type=int, default=1000)
-    sub.add_argument("--available-now", action="store_true")
-    commands.add_parser("report", add_help=False)
+    sub.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    commands.add_parser("report", add_help=False, help="the whole report job (see its --help)")
     args, rest = parser.parse_known_args(argv)
 
     if args.command == "report":
