@@ -209,3 +209,17 @@ def test_tables_read_empty_commits(spark, scratch):
     assert table.read().collect() == []
     table.append(spark.createDataFrame([(2, "y")], "a int, b string"))
     assert [tuple(r) for r in table.read().collect()] == [(2, "y")]
+
+
+def test_stopped_merge_leaves_table_whole(spark, scratch):
+    table = rating_table(spark, f"{scratch}/ratings")
+    table.append(spark.createDataFrame([(1, 10, 5, "d")], RATING_SCHEMA))
+    # Made-up leftovers of a merge stopped before its commit: data files, no marker.
+    partial = f"{scratch}/ratings/batch=000000000002-stopped0000/movie_bucket=1"
+    spark.createDataFrame([(9, 9, 9, "partial")], RATING_SCHEMA).write.parquet(partial)
+    os.remove(f"{partial}/_SUCCESS")
+    assert [tuple(r) for r in table.read().collect()] == [(1, 10, 5, "d")]
+    files = spark.createDataFrame([("f", "2:\n11,4,e\n")], "file_path string, content string")
+    merge_rating_files(spark, table, files)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 10, 5, "d"), (2, 11, 4, "e")]
+    assert sorted(table.committed()) == [1, 3]
