@@ -223,3 +223,24 @@ def test_stopped_merge_leaves_table_whole(spark, scratch):
     merge_rating_files(spark, table, files)
     assert sorted(map(tuple, table.read().collect())) == [(1, 10, 5, "d"), (2, 11, 4, "e")]
     assert sorted(table.committed()) == [1, 3]
+
+
+def test_stream_stopped_mid_run_resumes_exactly(spark, scratch):
+    import time
+
+    land = f"{scratch}/landing"
+    expected = set()
+    for movie in range(1, 13):
+        body = "".join(f"{c},{(c + movie) % 5 + 1},2005-01-{movie:02d}\n" for c in range(1, 30))
+        _write_text(land, f"movie_{movie}.txt", f"{movie}:\n{body}")
+        _write_text(land, f"movie_{movie}_r1.txt", f"{movie}:\n{body}")
+        expected |= {(movie, c, (c + movie) % 5 + 1, f"2005-01-{movie:02d}") for c in range(1, 30)}
+    ingest = start_rating_ingest(spark, land, f"{scratch}/tables", f"{scratch}/ckpt", max_files_per_trigger=1)
+    time.sleep(6)
+    ingest.stop()
+    start_rating_ingest(
+        spark, land, f"{scratch}/tables", f"{scratch}/ckpt", max_files_per_trigger=4, available_now=True
+    ).await_termination()
+    rows = RatingTables.at(spark, f"{scratch}/tables").ratings.read().collect()
+    assert len(rows) == len(expected)
+    assert {tuple(r) for r in rows} == expected
