@@ -69,12 +69,17 @@ def run_dissent_report_job(
     n_movies: int,
     n_users: int,
     rejects_path: str | None = None,
+    pattern: str = "*.txt",
 ) -> None:
-    """Parse, rank and write the dissenter report; see the module documentation."""
+    """Parse, rank and write the dissenter report; see the module documentation.
+
+    ``pattern`` selects the rating files by name under ``ratings_path`` (searched
+    recursively).
+    """
     params = report_plan.DissentParams(min_ratings, n_movies, n_users)
     check_output_free(spark, output_path)
 
-    files = landing.read_rating_files(spark, ratings_path)
+    files = landing.read_rating_files(spark, ratings_path, pattern)
     lines = landing.read_title_lines(spark, titles_path)
     work = shared_work_folder(spark, "report-job")
     try:
@@ -99,6 +104,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("-m", "--movies", type=int, required=True)
     parser.add_argument("-u", "--users", type=int, required=True)
     parser.add_argument("--rejects", default=None, help="folder for reject reports (default: <output>._rejects)")
+    parser.add_argument("--pattern", default="*.txt", help="file name pattern of rating files")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("dissent-report").getOrCreate()
     run_dissent_report_job(
@@ -110,6 +116,7 @@ def main(argv: list[str] | None = None) -> None:
         args.movies,
         args.users,
         args.rejects,
+        args.pattern,
     )
 
 
