@@ -19,6 +19,12 @@ Rules:
   check, so 0 and 99 stay. The date is any text, even empty.
 * Exact repeats collapse, also across several files of one movie; a re-rating with
   another score or date stays a separate row.
+
+The functions come in two forms. ``rating_lines`` / ``parsed_lines`` and the functions
+on them parse lazily for one output. ``parsed_files`` gives, in one pass, a row per file
+and a parsed row per line; stored once (see ``cinerank.plans.ingest.ParsedDelivery``),
+it feeds the ratings, the bad customer lines and the unusable-file report without
+reading the text again.
 """
 
 from __future__ import annotations
