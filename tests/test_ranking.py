@@ -120,3 +120,12 @@ def test_negative_parameters_are_refused(spark):
 def test_zero_movies_or_users_give_an_empty_report(spark):
     assert _report(spark, _tie_ratings(spark), TITLES, DissentParams(2, 0, 5)).count() == 0
     assert _report(spark, _tie_ratings(spark), TITLES, DissentParams(2, 5, 0)).count() == 0
+
+
+def test_favourite_can_be_a_movie_below_the_support_threshold(spark):
+    rows = [(m, c, 4, "2005-01-01") for m in (1, 2) for c in (1, 2, 3)]
+    rows += [(9, 1, 5, "2005-09-09")]  # movie 9 has one rating, below R=2
+    titles = [(1, 2000, "One"), (2, 2000, "Two"), (9, 1980, "Nine")]
+    got = [tuple(r) for r in _report(spark, spark.createDataFrame(rows, RATING_SCHEMA), titles,
+                                     DissentParams(2, 2, 1)).collect()]
+    assert got == [(1, "Nine", 1980, "2005-09-09")]
