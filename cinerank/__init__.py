@@ -14,6 +14,8 @@ Layout:
 * ``plans``      - composed reports, the file-to-file job, sinks, merges and exports.
 * ``streaming``  - Structured Streaming ingest of landing rating files.
 * ``jobs``       - one function per named job, taking ``(spark, tables_dir)``.
+* ``cli``        - command line for ingest, merge, upsert, export, streams and the report.
+* ``settings``   - recommended Spark settings for these jobs on a cluster.
 """
 
 __version__ = "0.1.0"
