@@ -244,3 +244,15 @@ def test_stream_stopped_mid_run_resumes_exactly(spark, scratch):
     rows = RatingTables.at(spark, f"{scratch}/tables").ratings.read().collect()
     assert len(rows) == len(expected)
     assert {tuple(r) for r in rows} == expected
+
+
+def test_export_round_trip_on_the_odd_tables(spark, scratch):
+    from tests.conftest import tables_dir
+
+    stored = spark.read.parquet(f"{tables_dir('odd')}/movie_ratings.parquet")
+    write_rating_files(spark, stored, f"{scratch}/export")
+    back = rp.parse_rating_files(landing.read_rating_files(spark, f"{scratch}/export"))
+    expected = export_ratings(stored)
+    assert back.exceptAll(expected).count() == 0
+    assert expected.exceptAll(back).count() == 0
+    assert back.count() > 0
