@@ -125,6 +125,8 @@ def dissent_report_sweep(
     """
     if not param_sets:
         raise ValueError("param_sets must not be empty")
+    # A set given twice is one set: its rows are tagged by (r, m, u) alone.
+    param_sets = list(dict.fromkeys(param_sets))
     set_keys = ["r", "m", "u"]
     sets = F.array(
         *[

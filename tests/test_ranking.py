@@ -129,3 +129,18 @@ def test_favourite_can_be_a_movie_below_the_support_threshold(spark):
     got = [tuple(r) for r in _report(spark, spark.createDataFrame(rows, RATING_SCHEMA), titles,
                                      DissentParams(2, 2, 1)).collect()]
     assert got == [(1, "Nine", 1980, "2005-09-09")]
+
+
+def test_sweep_matches_single_reports_and_ignores_repeated_sets(spark):
+    from cinerank.plans.report import dissent_report_sweep
+
+    valid = ratings.valid_ratings(_tie_ratings(spark))
+    titles = valid_titles(spark.createDataFrame(TITLES, TITLE_SCHEMA))
+    sets = [DissentParams(2, 5, 1), DissentParams(2, 2, 2), DissentParams(2, 5, 1)]
+    got = sorted(tuple(r) for r in dissent_report_sweep(valid, titles, sets).collect())
+    expected = sorted(
+        (p.min_ratings, p.n_movies, p.n_users, *tuple(r))
+        for p in dict.fromkeys(sets)
+        for r in dissent_report(valid, titles, p).collect()
+    )
+    assert got == expected and len(got) == 3
