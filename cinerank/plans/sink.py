@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.plans.storage import is_committed, make_dirs, path_exists, rename
+from cinerank.plans.storage import is_committed, is_directory, make_dirs, path_exists, rename
 
 
 class OutputExistsError(FileExistsError):
@@ -22,8 +22,13 @@ class OutputExistsError(FileExistsError):
 
 
 def check_output_free(spark: SparkSession, output_path: str) -> None:
-    """Fail when ``output_path`` exists and is complete, before any work is done."""
-    if path_exists(spark, output_path) and is_committed(spark, output_path):
+    """Fail, before any work is done, when ``output_path`` holds a complete report or is
+    not a folder at all (a stopped run only ever leaves a folder behind)."""
+    if not path_exists(spark, output_path):
+        return
+    if not is_directory(spark, output_path):
+        raise OutputExistsError(f"output path exists and is not a report folder: {output_path}")
+    if is_committed(spark, output_path):
         raise OutputExistsError(f"output already exists and is complete: {output_path}")
 
 

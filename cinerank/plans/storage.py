@@ -45,6 +45,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark output folder holds the job-commit marker."""
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")

@@ -256,3 +256,12 @@ def test_export_round_trip_on_the_odd_tables(spark, scratch):
     assert back.exceptAll(expected).count() == 0
     assert expected.exceptAll(back).count() == 0
     assert back.count() > 0
+
+
+def test_report_sink_refuses_a_plain_file_at_the_output_path(spark, scratch):
+    _write_text(scratch, "taken", "not a report\n")
+    lines = spark.createDataFrame([(1, "1,A,2000,d")], "customer_id bigint, line string")
+    with pytest.raises(OutputExistsError):
+        write_report_lines(spark, lines, f"{scratch}/taken")
+    with open(f"{scratch}/taken", encoding="utf-8") as handle:
+        assert handle.read() == "not a report\n"
