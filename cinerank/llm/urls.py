@@ -137,8 +137,10 @@ def _cut(scored: DataFrame) -> DataFrame:
     gain = F.coalesce(F.sum("block").over(upwards), F.lit(0)) / F.sum("block").over(whole) - F.coalesce(
         F.sum("allow").over(upwards), F.lit(0)
     ) / F.sum("allow").over(whole)
-    best = bins.select("bin", F.try_divide(gain, F.lit(1)).alias("gain"))
-    return best.agg(F.coalesce(F.max_by(F.col("bin") - 0.005, "gain"), F.lit(0.0)).alias("cut"))
+    # The cut lies halfway between the bin and the one below it.
+    middle = (F.col("bin") + F.lag("bin", 1).over(Window.orderBy("bin"))) / 2
+    best = bins.select(F.coalesce(middle, F.col("bin") - 0.005).alias("cut"), gain.alias("gain"))
+    return best.agg(F.coalesce(F.max_by("cut", "gain"), F.lit(0.0)).alias("cut"))
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:

@@ -155,7 +155,8 @@ def test_packing_respects_every_capacity():
     shape = packing.SequenceShape(100, 3, 10_000, (1.0, 0.5, 0.5))
     counts = {100: 2, 60: 5, 40: 3, 10: 40, 1: 7}
     load, pieces = {}, Counter()
-    for length, _, number, first, offset in packing.best_fit(counts, shape).tolist():
+    placements = packing.best_fit(counts, shape).tolist()
+    for length, _, number, first, offset in sorted(placements, key=lambda p: (-p[0], p[1])):
         pieces[length] += number
         for s in range(first, first + number):
             assert offset == sum(load.get(s, []))
