@@ -26,11 +26,14 @@ from cinerank.plans.export import write_rating_files
 from cinerank.plans.ingest import (
     CATALOGUE_SCHEMA,
     REJECTED_LINE_SCHEMA,
+    ParsedDelivery,
     RatingTables,
+    delivery_key,
     ingest_rating_files,
+    record_rejects,
 )
 from cinerank.plans.merge import commit_title_upsert, merge_rating_files
-from cinerank.plans.storage import SnapshotTable
+from cinerank.plans.storage import SnapshotTable, delete_own, shared_work_folder
 from cinerank.sources import landing
 from cinerank.sources import title_lines as title_parser
 from cinerank.streaming.ingest import start_movie_stats, start_rating_ingest
@@ -71,7 +74,7 @@ def run(spark: SparkSession, argv: list[str]) -> None:
     text = "ingest rating files as they land, optionally with running movie statistics"
     sub = commands.add_parser("stream-ratings", help=text, description=text)
     sub.add_argument("--landing", required=True, help="folder where rating files land")
-    sub.add_argument("--tables", required=True, help=tables_help + ", owned by the stream")
+    sub.add_argument("--tables", required=True, help=tables_help)
     sub.add_argument("--checkpoint", required=True, help="streaming checkpoint folder")
     sub.add_argument("--stats", default=None, help="root of the running movie statistics")
     sub.add_argument("--max-files-per-trigger", type=int, default=1000)
@@ -83,10 +86,17 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         job.main(rest)
     elif args.command == "ingest-ratings":
         tables = RatingTables.at(spark, args.tables)
-        ingest_rating_files(spark, tables, landing.read_rating_files(spark, args.files))
+        files = landing.read_rating_files(spark, args.files)
+        ingest_rating_files(spark, tables, files, delivery_key(files))
     elif args.command == "merge-ratings":
         tables = RatingTables.at(spark, args.tables)
-        merge_rating_files(spark, tables.ratings, landing.read_rating_files(spark, args.files))
+        files = landing.read_rating_files(spark, args.files)
+        work = shared_work_folder(spark, "merge-rejects")
+        try:
+            record_rejects(tables, ParsedDelivery.stage(spark, files, work), delivery_key(files))
+            merge_rating_files(spark, tables.ratings, files)
+        finally:
+            delete_own(spark, work)
     elif args.command == "ingest-titles":
         lines = landing.read_title_lines(spark, args.lines)
         _title_rejects(spark, args.table).commit(title_parser.rejected_title_lines(lines))
@@ -94,7 +104,11 @@ def run(spark: SparkSession, argv: list[str]) -> None:
             title_parser.parse_title_lines(lines).select("movie_id", "year", "title")
         )
     elif args.command == "upsert-titles":
+        # Which line is the latest is only known within one file.
+        if len(spark.read.text(args.lines).inputFiles()) > 1:
+            parser.error("upsert-titles takes one catalogue file at a time")
         lines = landing.read_title_lines(spark, args.lines)
+        _title_rejects(spark, args.table).commit(title_parser.rejected_title_lines(lines))
         commit_title_upsert(_catalogue(spark, args.table), lines)
     elif args.command == "export-ratings":
         write_rating_files(spark, RatingTables.at(spark, args.tables).ratings.read(), args.output)

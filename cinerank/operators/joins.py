@@ -10,27 +10,18 @@ join, where adaptive execution splits the partitions of hot movies.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def _ids(selection: DataFrame, key: str, bounded: bool) -> DataFrame:
-    ids = selection.select(key)
-    return F.broadcast(ids) if bounded else ids
-
-
-def ratings_of_movies(valid: DataFrame, movies: DataFrame, bounded: bool = True) -> DataFrame:
-    """Valid ratings whose movie is in ``movies`` (a left semi join on movie_id).
-
-    ``bounded`` says that ``movies`` is a top-k result, small enough to broadcast.
-    """
-    return valid.join(_ids(movies, "movie_id", bounded), "movie_id", "left_semi").select(
+def ratings_of_movies(valid: DataFrame, movies: DataFrame) -> DataFrame:
+    """Valid ratings whose movie is in ``movies`` (a left semi join on movie_id)."""
+    return valid.join(movies.select("movie_id"), "movie_id", "left_semi").select(
         *valid.columns
     )
 
 
-def ratings_of_users(valid: DataFrame, users: DataFrame, bounded: bool = True) -> DataFrame:
+def ratings_of_users(valid: DataFrame, users: DataFrame) -> DataFrame:
     """Valid ratings given by the customers in ``users`` (left semi join on customer_id)."""
-    return valid.join(_ids(users, "customer_id", bounded), "customer_id", "left_semi").select(
+    return valid.join(users.select("customer_id"), "customer_id", "left_semi").select(
         *valid.columns
     )
 

@@ -16,8 +16,8 @@ Steps:
    scan the stored distinct ratings instead of re-parsing text.
 3. Rank, pick the dissenters and their favourites, and write one headerless text part
    file of comma-joined lines (unknown year as -1), published only when complete. An
-   output path that already holds a complete report is refused before any work starts;
-   a partial one left by a stopped run is replaced.
+   output path that exists already is refused before any work starts. With ``resume``, a
+   partial report that a stopped run marked as in progress is replaced.
 """
 
 from __future__ import annotations
@@ -70,14 +70,15 @@ def run_dissent_report_job(
     n_users: int,
     rejects_path: str | None = None,
     pattern: str = "*.txt",
+    resume: bool = False,
 ) -> None:
     """Parse, rank and write the dissenter report; see the module documentation.
 
     ``pattern`` selects the rating files by name under ``ratings_path`` (searched
-    recursively).
+    recursively). ``resume`` lets it replace a partial report of a stopped run.
     """
     params = report_plan.DissentParams(min_ratings, n_movies, n_users)
-    check_output_free(spark, output_path)
+    check_output_free(spark, output_path, resume)
 
     files = landing.read_rating_files(spark, ratings_path, pattern)
     lines = landing.read_title_lines(spark, titles_path)
@@ -90,7 +91,7 @@ def run_dissent_report_job(
         valid = spark.read.parquet(f"{work}/ratings")
         titles = valid_titles(title_parser.parse_title_lines(lines))
         report = report_plan.dissent_report(valid, titles, params)
-        write_report_lines(spark, report_plan.report_lines(report), output_path)
+        write_report_lines(spark, report_plan.report_lines(report), output_path, resume)
     finally:
         delete_own(spark, work)
 

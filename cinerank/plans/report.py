@@ -72,10 +72,10 @@ def dissent_stages(valid: DataFrame, titles: DataFrame, params: DissentParams) -
     """Build all stages of the report from valid ratings and valid catalogue rows."""
     supported = min_support(movie_stats(valid), params.min_ratings)
     top = top_movies(titled_movie_stats(supported, titles), params.n_movies)
-    top_ratings = ratings_of_movies(valid, top, bounded=True)
+    top_ratings = ratings_of_movies(valid, top)
     coverage = full_coverage(top_ratings, params.n_movies)
     dissenters = dissenting_customers(coverage, params.n_users)
-    their_ratings = ratings_of_users(valid, dissenters, bounded=True)
+    their_ratings = ratings_of_users(valid, dissenters)
     favourites = favourite_per_user(titled_ratings(their_ratings, titles))
     report = favourites.select(*REPORT_COLUMNS)
     return DissentStages(
@@ -154,8 +154,8 @@ def dissent_report_sweep(
 
     # The semi join on the union of top movie ids is pushed below the de-duplication,
     # so only those movies' ratings are shuffled again; the set tag is attached after.
-    top_ratings = ratings_of_movies(valid, top.select("movie_id").distinct(), bounded=True).join(
-        F.broadcast(top), "movie_id"
+    top_ratings = ratings_of_movies(valid, top.select("movie_id").distinct()).join(
+        top, "movie_id"
     )
     coverage = (
         top_ratings.groupBy(*set_keys, "customer_id")
@@ -174,8 +174,8 @@ def dissent_report_sweep(
     )
 
     their_ratings = ratings_of_users(
-        valid, dissenters.select("customer_id").distinct(), bounded=True
-    ).join(F.broadcast(dissenters), "customer_id")
+        valid, dissenters.select("customer_id").distinct()
+    ).join(dissenters, "customer_id")
     titled_theirs = their_ratings.join(titles.select("movie_id", "year", "title"), "movie_id")
     by_customer = Window.partitionBy(*set_keys, "customer_id").orderBy(*favourite_order())
     return (

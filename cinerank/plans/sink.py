@@ -2,9 +2,9 @@
 
 The lines are written to a fresh attempt folder beside the output and moved to the
 output path once Spark's job commit has finished, so the output path only ever holds a
-whole report. An output that is already complete (it has the job-commit marker) is never
-touched: the write is refused. A partial output left at the path by an earlier stopped
-writer is moved aside (kept, not deleted) and replaced.
+whole report. A path that exists already is refused, whatever it holds. Only a caller that asks
+to resume may replace a partial report, and only one that carries this job's own marker of a
+report in progress; it is moved aside and kept.
 """
 
 from __future__ import annotations
@@ -14,26 +14,29 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.plans.storage import is_committed, is_directory, make_dirs, path_exists, rename
+from cinerank.plans.storage import is_committed, make_dirs, path_exists, rename
+
+IN_PROGRESS_MARKER = "_report_in_progress"
 
 
 class OutputExistsError(FileExistsError):
-    """The output path already holds a complete report."""
+    """The output path exists already."""
+
 
+def check_output_free(spark: SparkSession, output_path: str, resume: bool = False) -> None:
+    """Fail, before any work is done, when ``output_path`` exists.
 
-def check_output_free(spark: SparkSession, output_path: str) -> None:
-    """Fail, before any work is done, when ``output_path`` holds a complete report or is
-    not a folder at all (a stopped run only ever leaves a folder behind)."""
+    With ``resume``, a partial report that a stopped run marked as in progress is no obstacle.
+    """
     if not path_exists(spark, output_path):
         return
-    if not is_directory(spark, output_path):
-        raise OutputExistsError(f"output path exists and is not a report folder: {output_path}")
-    if is_committed(spark, output_path):
-        raise OutputExistsError(f"output already exists and is complete: {output_path}")
+    marked = path_exists(spark, f"{output_path.rstrip('/')}/{IN_PROGRESS_MARKER}")
+    if not (resume and marked) or is_committed(spark, output_path):
+        raise OutputExistsError(f"output path exists already: {output_path}")
 
 
-def _publish(spark: SparkSession, attempt: str, output_path: str) -> None:
-    check_output_free(spark, output_path)
+def _publish(spark: SparkSession, attempt: str, output_path: str, resume: bool) -> None:
+    check_output_free(spark, output_path, resume)
     parent = output_path.rstrip("/").rsplit("/", 1)[0]
     if parent and not path_exists(spark, parent):
         make_dirs(spark, parent)
@@ -42,13 +45,15 @@ def _publish(spark: SparkSession, attempt: str, output_path: str) -> None:
     rename(spark, attempt, output_path)
 
 
-def write_report_lines(spark: SparkSession, lines: DataFrame, output_path: str) -> None:
+def write_report_lines(
+    spark: SparkSession, lines: DataFrame, output_path: str, resume: bool = False
+) -> None:
     """Write ``line`` values as one text part file, ordered by customer_id.
 
     The report holds at most U rows, so a single task writes it.
     """
     output_path = output_path.rstrip("/")
-    check_output_free(spark, output_path)
+    check_output_free(spark, output_path, resume)
     attempt = f"{output_path}._attempts/{uuid.uuid4().hex}"
     (
         lines.repartition(1)
@@ -57,7 +62,7 @@ def write_report_lines(spark: SparkSession, lines: DataFrame, output_path: str)
         .write.mode("errorifexists")
         .text(attempt)
     )
-    _publish(spark, attempt, output_path)
+    _publish(spark, attempt, output_path, resume)
 
 
 def read_report(spark: SparkSession, output_path: str) -> DataFrame:
@@ -66,7 +71,7 @@ def read_report(spark: SparkSession, output_path: str) -> DataFrame:
     Only the title can hold commas, so the first field is the customer, the last two are
     year and date, and the title is everything between. A year of -1 reads as unknown.
     """
-    pattern = r"\A([^,]*),(.*),([^,]*),([^,]*)\z"
+    pattern = r"(?s)\A([^,]*),(.*),([^,]*),([^,]*)\z"
     lines = spark.read.option("lineSep", "\n").text(output_path)
     year = F.regexp_extract("value", pattern, 3).try_cast("int")
     return lines.select(

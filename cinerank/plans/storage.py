@@ -45,11 +45,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark output folder holds the job-commit marker."""
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
@@ -177,15 +172,22 @@ class _NumberedFolders:
         One glob over ``batch=*/_SUCCESS`` finds every committed entry in a single
         listing, however many batches a long-running stream has written.
         """
+        result: dict[int, str] = {}
+        for folder in self._committed_names():
+            number = folder.rsplit("/", 1)[1][len(_VERSION_PREFIX) :].partition("-")[0]
+            result.setdefault(int(number), folder)
+        return result
+
+    def _committed_names(self) -> list[str]:
+        """All committed entry folders, oldest number first."""
         fs, pattern = _fs_path(self.spark, f"{self.root}/{_VERSION_PREFIX}*/{SUCCESS_MARKER}")
         statuses = fs.globStatus(pattern) or []
-        done = sorted(status.getPath().getParent().getName() for status in statuses)
-        result: dict[int, str] = {}
-        for name in done:
-            number = name[len(_VERSION_PREFIX) :].partition("-")[0]
-            if number.isdigit() and int(number) not in result:
-                result[int(number)] = f"{self.root}/{name}"
-        return dict(sorted(result.items()))
+        names = sorted(status.getPath().getParent().getName() for status in statuses)
+        return [
+            f"{self.root}/{name}"
+            for name in names
+            if name[len(_VERSION_PREFIX) :].partition("-")[0].isdigit()
+        ]
 
     def committed_folders(self) -> list[str]:
         return list(self.committed().values())
@@ -201,9 +203,22 @@ class _NumberedFolders:
         number after it committed is a no-op, which makes retries idempotent.
         """
         existing = self.committed().get(number)
-        if existing is not None:
-            return existing
-        folder = f"{self.root}/{_VERSION_PREFIX}{number:012d}-{uuid.uuid4().hex[:12]}"
+        return self._write(df, number) if existing is None else existing
+
+    def written_once(self, key: str) -> str | None:
+        """The committed folder of the write with this key, if there is one."""
+        return next((f for f in self._committed_names() if f"-{key}-" in f.rsplit("/", 1)[1]), None)
+
+    def write_once(self, df: DataFrame, key: str) -> str:
+        """Write ``df`` as a new entry unless a write with the same key is committed.
+
+        The key (letters and digits) names the write and not its place in the table, so writers
+        that share a table never take each other's entries for their own.
+        """
+        return self.written_once(key) or self._write(df, self.next_number(), f"{key}-")
+
+    def _write(self, df: DataFrame, number: int, key: str = "") -> str:
+        folder = f"{self.root}/{_VERSION_PREFIX}{number:012d}-{key}{uuid.uuid4().hex[:12]}"
         if self.buckets is None:
             df.write.mode("errorifexists").parquet(folder)
         else:
@@ -264,11 +279,22 @@ class SnapshotTable(_NumberedFolders):
         return self.spark.read.schema(schema).parquet(folders[-1]).select(*self.columns)
 
     def commit(self, df: DataFrame, number: int | None = None) -> str:
-        return self.write_number(df, self.next_number() if number is None else number)
+        return self._write(df, self.next_number()) if number is None else self.write_number(df, number)
 
 
 class AppendTable(_NumberedFolders):
-    """A table grown by committed batches; readers see the union of all of them."""
+    """A table grown by committed batches; readers see the union of all of them.
+
+    Writers that run at once may take the same number. Their batches all count; only a second
+    write with the same key does not.
+    """
+
+    def committed_folders(self) -> list[str]:
+        found: dict[str, str] = {}
+        for folder in self._committed_names():
+            parts = folder.rsplit("/", 1)[1][len(_VERSION_PREFIX) :].split("-")
+            found.setdefault(parts[1] if len(parts) > 2 else folder, folder)
+        return list(found.values())
 
     def read(self) -> DataFrame:
         return self._read(self.committed_folders())
@@ -278,4 +304,4 @@ class AppendTable(_NumberedFolders):
         return self._read_buckets(self.committed_folders(), values)
 
     def append(self, df: DataFrame, number: int | None = None) -> str:
-        return self.write_number(df, self.next_number() if number is None else number)
+        return self._write(df, self.next_number()) if number is None else self.write_number(df, number)

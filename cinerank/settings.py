@@ -6,10 +6,6 @@ The library never changes a session's configuration; pass these to the session b
 * Adaptive execution re-plans joins from measured sizes (broadcasting a small catalogue),
   coalesces small shuffle partitions, and splits the partitions of hot movies in
   shuffle joins.
-* Partial aggregation stays on for the whole of every task. Spark otherwise gives it up
-  when a task's first rows show little reduction, which is the usual case for the nearly
-  unique rating keys; but if many exact copies of one rating arrive later in a task, they
-  would then cross the shuffle uncollapsed and all land in one task.
 * Streaming de-duplication keeps every distinct rating as state; RocksDB keeps it on
   executor disks instead of the JVM heap.
 """
@@ -26,7 +22,6 @@ def recommended_settings(shuffle_partitions: int, checkpoint_dir: str | None = N
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
-        "spark.sql.aggregate.skipPartialAggregate": "false",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),

@@ -37,29 +37,12 @@ from cinerank.functions.text import strip_trailing_commas, trim_controls, usable
 RATING_COLUMNS = ("movie_id", "customer_id", "rating", "rating_date")
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Spread file rows over the cluster when the input gives fewer tasks than cores.
-
-    A Parquet row group is never split, so a small table of large text values can arrive
-    in one or two partitions and parse on one or two cores. Only then are the file rows
-    (not their lines) redistributed; a large input already has one task per row group
-    and is left as it is, without a shuffle.
-    """
-    if files.isStreaming:
-        return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "file_path")
-
-
 def file_headers(files: DataFrame) -> DataFrame:
     """Per file: whether content has a colon, the parsed movie id and the body text.
 
     Columns: file_path, has_colon, movie_id (NULL when unusable), body (text after the
     first LF with trailing LFs removed; empty when there is none).
     """
-    files = spread_files(files)
     content = F.col("content")
     first_lf = F.instr(content, "\n")
     body = F.when(first_lf > 0, F.expr("substr(content, instr(content, '\n') + 1)")).otherwise(

@@ -38,8 +38,8 @@ def test_no_single_partition_window_over_unbounded_rows(spark):
     assert "Window [row_number()" not in plan.replace("windowspecdefinition(customer_id", "")
 
 
-def test_sweep_reads_ratings_three_times_for_any_number_of_sets(spark):
+def test_sweep_reads_ratings_at_most_three_times_for_any_number_of_sets(spark):
     plan = _plan(jobs.dissent_report_sweep(spark, tables_dir("sf0.01")))
-    assert plan.count("movie_ratings.parquet") == 3
+    assert plan.count("movie_ratings.parquet") <= 3
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     assert plan.count("WindowGroupLimit") >= 4

@@ -11,10 +11,22 @@ import pytest
 
 from cinerank.operators.ratings import valid_ratings
 from cinerank.plans.export import export_ratings, exported_line_counts, write_rating_files
-from cinerank.plans.ingest import CATALOGUE_SCHEMA, RATING_SCHEMA, RatingTables, rating_table
+from cinerank.plans.ingest import (
+    CATALOGUE_SCHEMA,
+    RATING_SCHEMA,
+    RatingTables,
+    ingest_rating_files,
+    rating_table,
+)
 from cinerank.plans.job import run_dissent_report_job
 from cinerank.plans.merge import commit_title_upsert, merge_rating_files
-from cinerank.plans.sink import OutputExistsError, read_lines, read_report, write_report_lines
+from cinerank.plans.sink import (
+    IN_PROGRESS_MARKER,
+    OutputExistsError,
+    read_lines,
+    read_report,
+    write_report_lines,
+)
 from cinerank.plans.storage import AppendTable, SnapshotTable
 from cinerank.sources import landing
 from cinerank.sources import rating_files as rp
@@ -98,7 +110,12 @@ def test_job_replaces_partial_output_of_a_stopped_run(spark, scratch):
     out = f"{scratch}/out"
     # Made-up leftovers of a stopped run: a part file and no commit marker.
     _write_text(out, "part-00000.txt", "999,partial,2000,2005-01-01\n")
-    run_dissent_report_job(spark, ratings_dir, titles_dir, out, 3, 2, 2)
+    with pytest.raises(OutputExistsError):  # nothing says that this job wrote it
+        run_dissent_report_job(spark, ratings_dir, titles_dir, out, 3, 2, 2, resume=True)
+    _write_text(out, IN_PROGRESS_MARKER, "")
+    with pytest.raises(OutputExistsError):
+        run_dissent_report_job(spark, ratings_dir, titles_dir, out, 3, 2, 2)
+    run_dissent_report_job(spark, ratings_dir, titles_dir, out, 3, 2, 2, resume=True)
     got = sorted(r.line for r in read_lines(spark, out).collect())
     assert got == ["1,Three,1999,2005-03-01", "2,One, the first,2000,2005-01-01"]
     assert os.path.exists(f"{out}/_SUCCESS")
@@ -265,3 +282,62 @@ def test_report_sink_refuses_a_plain_file_at_the_output_path(spark, scratch):
         write_report_lines(spark, lines, f"{scratch}/taken")
     with open(f"{scratch}/taken", encoding="utf-8") as handle:
         assert handle.read() == "not a report\n"
+
+
+def test_merges_at_once_keep_all_rows(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    table = rating_table(spark, f"{scratch}/ratings")
+
+    def merge(movie: int) -> None:
+        files = spark.createDataFrame([("f", f"{movie}:\n1,1,d\n")], "file_path string, content string")
+        merge_rating_files(spark, table, files)
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(merge, (1, 2, 3)))
+    assert sorted(r.movie_id for r in table.read().collect()) == [1, 2, 3]
+
+
+def test_stream_shares_its_table_and_takes_late_files(spark, scratch):
+    """A stored table, a stream and a merge between its batches all keep their ratings."""
+    import time
+
+    land, tables = f"{scratch}/landing", RatingTables.at(spark, f"{scratch}/tables")
+    files = spark.createDataFrame([("f", "1:\n1,1,d\n2,2,d\n")], "file_path string, content string")
+    for _ in range(2):
+        ingest_rating_files(spark, tables, files, "first")
+
+    def stream() -> None:
+        start_rating_ingest(
+            spark, land, f"{scratch}/tables", f"{scratch}/ckpt", available_now=True
+        ).await_termination()
+
+    _write_text(land, "new.txt", "1:\n2,2,d\n3,3,d\n")
+    stream()
+    merge = spark.createDataFrame([("g", "5:\n1,1,d\n")], "file_path string, content string")
+    merge_rating_files(spark, tables.ratings, merge)
+    _write_text(land, "late.txt", "7:\n1,1,d\n")
+    long_ago = time.time() - 10 * 86_400
+    os.utime(f"{land}/late.txt", (long_ago, long_ago))
+    stream()
+    got = sorted((r.movie_id, r.customer_id) for r in tables.ratings.read().collect())
+    assert got == [(1, 1), (1, 2), (1, 3), (5, 1), (7, 1)]
+
+
+def test_batch_written_before_a_stop_is_not_written_again(spark, scratch):
+    """Removing the last commit record leaves a stream as a stop before it would."""
+    land, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    _write_text(land, "a.txt", "1:\n1,4,d\n")
+
+    def run() -> None:
+        query = start_movie_stats(spark, land, f"{scratch}/stats", ckpt, available_now=True)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    run()
+    for name in ("0", ".0.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    run()
+    _write_text(land, "b.txt", "1:\n1,4,d\n2,2,d\n")
+    run()
+    assert [tuple(r) for r in read_movie_stats(spark, f"{scratch}/stats").collect()] == [(1, 2, 3.0)]
