@@ -22,8 +22,16 @@ class WordTokenizer:
         self._known: dict[bytes, bytes] = {}
 
     def _learn(self, words: list[bytes]) -> None:
-        if len(self._known) + len(words) > _REMEMBERED:
-            self._known.clear()
+        """Remember words. One with a closing stop or comma is its stem's ids and the mark's."""
+        marked = [w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
+        parts = {w[:-1] for w in marked} | {w[-1:] for w in marked} | (set(words) - set(marked))
+        self._tokenize([w for w in parts if w not in self._known])
+        for word in marked:
+            self._known[word] = self._known[word[:-1]] + self._known[word[-1:]]
+
+    def _tokenize(self, words: list[bytes]) -> None:
+        if not words:
+            return
         texts = [w.decode("utf-8", "replace") for w in words]
         encoded = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
         ids = np.array(encoded.ids, dtype="<u4")
@@ -36,12 +44,12 @@ class WordTokenizer:
 
     def ids(self, text: bytes) -> np.ndarray:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        new = list({w for w in words if w not in self._known})
+        if len(self._known) > _REMEMBERED:
+            self._known.clear()
+        words = text.lower().split()  # the tokenizer ignores case
+        new = [w for w in set(words) if w not in self._known]
         if new:
             self._learn(new)
-            if any(w not in self._known for w in words):  # forgotten while learning
-                self._learn([w for w in set(words) if w not in self._known])
         return np.frombuffer(b"".join(map(self._known.__getitem__, words)), dtype="<u4")
 
 
