@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cinerank.llm.work import stored
+from cinerank.llm.work import small_side, stored
 
 
 @dataclass(frozen=True)
@@ -96,8 +96,11 @@ def leaf_plans(counted: DataFrame, levels: list[str], mixture: Mixture) -> DataF
     sums = ranged.groupBy(*levels, "range").agg(F.sum("tokens").alias("tokens"), F.first("rest").alias("rest"))
     upto = Window.partitionBy(*levels).orderBy("range")
     reached = sums.withColumn("before", F.sum("tokens").over(upto) - F.col("tokens"))
-    edge = reached.where("before <= rest AND before + tokens > rest").select(*levels, "range", "before")
-    inside = ranged.join(edge, [*levels, "range"])
+    edge = stored(
+        reached.where("before <= rest AND before + tokens > rest").select(*levels, "range", "before"), "mixing-edges"
+    )
+    # Joined before any shuffle, so that only the documents of one range of each leaf move.
+    inside = ranged.join(small_side(edge), [*levels, "range"])
     within = inside.withColumn("total", F.col("before") + F.sum("tokens").over(Window.partitionBy(*levels).orderBy("place")))
     last = within.where("total <= rest").groupBy(*levels).agg(F.max("place").alias("last"))
     # Without a whole document inside the range, the cut lies just before it.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinerank.plans.storage import shared_work_folder
 
-# At about 40 bytes a row in the hash table, a broadcast side stays under 80 MB.
+# At about 130 bytes a row in the hash table, a broadcast side stays under 260 MB.
 BROADCAST_ROWS = 2_000_000
 
 
