@@ -91,7 +91,8 @@ def leaf_plans(counted: DataFrame, levels: list[str], mixture: Mixture) -> DataF
         F.floor(F.col("quota") / F.col("tokens") + 1e-9).alias("epochs"),
         (F.col("quota") - F.floor(F.col("quota") / F.col("tokens") + 1e-9) * F.col("tokens")).alias("rest"),
     )
-    ordered = counted.join(plans, levels).withColumn("place", _order(mixture, F.col("epochs")))
+    plans = stored(plans, "mixing-epochs")
+    ordered = counted.join(small_side(plans), levels).withColumn("place", _order(mixture, F.col("epochs")))
     ranged = ordered.withColumn("range", F.shiftright("place", 52))
     sums = ranged.groupBy(*levels, "range").agg(F.sum("tokens").alias("tokens"), F.first("rest").alias("rest"))
     upto = Window.partitionBy(*levels).orderBy("range")
@@ -133,7 +134,7 @@ def mix_documents(
         grouped.select("row.doc_id", *names, token_count(F.col("row.text")).alias("tokens")), "mixing-counts"
     )
     plans = stored(leaf_plans(counted, names, inner), "mixing-plans")
-    chosen = grouped.where(F.col("row.text").rlike(r"[^\x20\x09-\x0D]")).join(plans, names)
+    chosen = grouped.where(F.col("row.text").rlike(r"[^\x20\x09-\x0D]")).join(small_side(plans), names)
     partial = F.coalesce(_order(inner, F.col("epochs"), "row.doc_id") <= F.col("cut"), F.lit(False))
     copies = F.col("epochs").cast("int") + partial.cast("int")
     return (
