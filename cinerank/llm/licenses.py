@@ -66,31 +66,44 @@ KNOWN_LICENSES = {
     ],
 }
 
-# Spellings that licence texts use for the same word, as patterns on lower-case text.
+# Spellings that licence texts use for the same word, in lower case; applied in this order.
 _SPELLINGS = {
-    r"\blicence": "license",
-    r"\bsub-license": "sublicense",
-    r"\bnon-commercial": "noncommercial",
-    r"\bnon-infringement": "noninfringement",
-    r"\bmerchantibility": "merchantability",
-    r"https?://": "",
+    "licence": "license",
+    "sub-license": "sublicense",
+    "non-commercial": "noncommercial",
+    "non-infringement": "noninfringement",
+    "merchantibility": "merchantability",
+    "https://": "",
+    "http://": "",
 }
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©]*(copyright\b(?! notice)|\(c\)|©)[^\n]*$"
+# Anything between words of a line but a single space, which may stay.
+_PUNCTUATION = r" ?[^\p{L}\p{N}\n ][^\p{L}\p{N}\n]*| [^\p{L}\p{N}\n]+"
+
+
+def _plain_lines(text: Column) -> Column:
+    """The text in lower-case words, without copyright lines or punctuation, still in lines."""
+    plain = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " ")
+    for other, spelling in _SPELLINGS.items():
+        plain = F.replace(plain, F.lit(other), F.lit(spelling))
+    return F.regexp_replace(plain, _PUNCTUATION, " ")
+
+
+def _joined(plain_lines: Column) -> Column:
+    return F.trim(F.regexp_replace(plain_lines, r" ?\n[ \n]*", " "))
 
 
 def canonical(text: Column) -> Column:
     """The text as compared: lower-case words without copyright lines or punctuation."""
-    plain = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " ")
-    for pattern, spelling in _SPELLINGS.items():
-        plain = F.regexp_replace(plain, pattern, spelling)
-    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    return _joined(_plain_lines(text))
 
 
 def known_digests(spark: SparkSession, licenses: Mapping[str, list[str]] = KNOWN_LICENSES) -> DataFrame:
     """``license`` and ``digest`` of every known text, built without any Python on executors."""
     texts = [F.struct(F.lit(k).alias("license"), F.lit(t).alias("text")) for k, all_ in licenses.items() for t in all_]
     known = spark.range(1).select(F.inline(F.array(*texts)))
-    return known.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
+    plain = known.select("license", canonical(F.col("text")).alias("plain")).where("plain != ''")
+    return plain.select("license", F.sha2("plain", 256).alias("digest")).distinct()
 
 
 def scan_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
@@ -101,18 +114,20 @@ def scan_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     and purely punctuated texts match nothing. Repeated rows of one ``doc_id`` are counted
     together; a null ``doc_id`` is reported as null. An empty table gives no rows.
     """
-    text = F.col("text")
-    pieces = F.concat(
-        F.array(F.struct(F.lit(True).alias("whole"), text.alias("piece"))),
-        F.when(
-            F.contains(text, F.lit("\n")),
-            F.transform(F.split(text, "\n"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("piece"))),
-        ).otherwise(F.array(F.struct(F.lit(False).alias("whole"), text.alias("piece")))),
-    )
-    found = documents.where(text.isNotNull()).select("doc_id", F.inline(pieces))
-    digested = found.select("doc_id", "whole", canonical(F.col("piece")).alias("plain")).where("plain != ''")
+
+    def piece(whole: bool, plain: Column) -> Column:
+        return F.struct(F.lit(whole).alias("whole"), F.sha2(plain, 256).alias("digest"))
+
+    def pieces(plain: Column) -> Column:
+        lines = F.transform(F.split(plain, "\n"), lambda line: piece(False, F.trim(line)))
+        return F.concat(F.array(piece(True, _joined(plain))), lines)
+
+    # Each text is normalised once, for all its pieces. The join's filters stay above the
+    # generator, and so don't repeat the work.
+    digested = F.inline(F.flatten(F.transform(F.array(_plain_lines(F.col("text"))), pieces)))
     return (
-        digested.select("doc_id", "whole", F.sha2("plain", 256).alias("digest"))
+        documents.where(F.col("text").isNotNull())
+        .select("doc_id", digested)
         .join(licenses, "digest")
         .groupBy("doc_id", "license")
         .agg(F.bool_or("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_lines"))
