@@ -46,5 +46,11 @@ def strip_trailing_commas(col: Column | str) -> Column:
     return F.regexp_replace(_col(col), r",+\z", "")
 
 
+def calendar_date(col: Column | str, separator: str) -> Column:
+    """Parse text that is exactly year, month and day in ASCII digits; NULL if no such day exists."""
+    text = F.regexp_extract(_col(col), rf"\A[0-9]{{4}}{separator}[0-9]{{2}}{separator}[0-9]{{2}}\z", 0)
+    return F.replace(text, F.lit(separator), F.lit("-")).try_cast("date")
+
+
 def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.operators import joins, ranking, ratings, titles
+from cinerank.operators import deliveries, joins, ranking, ratings, titles
 from cinerank.plans import report as report_plan
 from cinerank.plans.export import exported_line_counts, write_rating_files
 from cinerank.plans.ingest import (
@@ -35,6 +35,7 @@ SWEEP_PARAMS = [
     report_plan.DissentParams(10, 1, 10),
 ]
 MIN_SUPPORT_RATINGS = 1000
+MAX_DELAY_DAYS = 7
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,6 +100,16 @@ def approx_movie_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.approx_movie_raters(tables.movie_ratings(spark, tables_dir))
 
 
+def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's latest rating of each movie."""
+    return ratings.current_ratings(tables.movie_ratings(spark, tables_dir))
+
+
+def crowd_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean distance of each customer's ratings from everyone else's."""
+    return ratings.crowd_disagreement(_valid(spark, tables_dir))
+
+
 def valid_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue rows with a non-blank title."""
     return _titles(spark, tables_dir)
@@ -212,6 +223,16 @@ def rejected_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating_parser.rejected_rating_files(tables.rating_files(spark, tables_dir))
 
 
+def late_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating files that landed more than a week after the date in their path."""
+    return deliveries.late_rating_files(tables.rating_files(spark, tables_dir), MAX_DELAY_DAYS)
+
+
+def movie_delivery_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating lines per movie, and those that repeat an earlier file."""
+    return deliveries.movie_delivery_overlap(tables.rating_files(spark, tables_dir))
+
+
 def title_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw id, year and title fields of catalogue lines."""
     return title_parser.title_fields(tables.title_lines(spark, tables_dir))

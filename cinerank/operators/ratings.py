@@ -16,6 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from cinerank.functions.text import calendar_date
 
 RATING_COLUMNS = ("movie_id", "customer_id", "rating", "rating_date")
 
@@ -115,3 +118,50 @@ def approx_movie_raters(ratings: DataFrame, relative_sd: float = 0.01) -> DataFr
             .alias("approx_customers")
         )
     )
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """Each customer's latest rating of each movie, so that re-ratings count once.
+
+    Dates come as yyyy-MM-dd or yyyy/MM/dd; any other text is an unknown date, earlier than all
+    others. Of several ratings on the latest date, the highest counts. One partial aggregate
+    serves, with no de-duplication before it: repeats don't change a maximum.
+    Columns: movie_id, customer_id, rating, rating_date (a DATE).
+    """
+    day = F.coalesce(calendar_date("rating_date", "-"), calendar_date("rating_date", "/"))
+    latest = F.max(F.struct(day.alias("rating_date"), "rating")).alias("latest")
+    return (
+        ratings.where(F.col("customer_id").isNotNull() & F.col("rating").isNotNull())
+        .groupBy("movie_id", "customer_id")
+        .agg(latest)
+        .select("movie_id", "customer_id", "latest.rating", "latest.rating_date")
+    )
+
+
+def crowd_disagreement(valid: DataFrame) -> DataFrame:
+    """How far each customer's ratings lie from the mean of everyone else's on the same movie.
+
+    Everyone else's mean is the movie's total without the customer's own ratings of it. A window
+    over movie and customer adds up the latter, which keeps hot movies and customers spread out.
+    Movies that nobody else rated don't count.
+    Columns: customer_id, n_ratings, avg_distance.
+    """
+    own = Window.partitionBy("movie_id", "customer_id")
+    rated = valid.select(
+        "movie_id",
+        "customer_id",
+        "rating",
+        F.sum("rating").over(own).alias("own_sum"),
+        F.count(F.lit(1)).over(own).alias("own_n"),
+    )
+    movies = valid.groupBy("movie_id").agg(F.sum("rating").alias("sum"), F.count(F.lit(1)).alias("n"))
+    others = (F.col("sum") - F.col("own_sum")) / (F.col("n") - F.col("own_n"))
+    return (
+        rated.join(movies, "movie_id")
+        .where(F.col("n") > F.col("own_n"))
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_ratings"),
+            F.avg(F.abs(F.col("rating") - others)).alias("avg_distance"),
+        )
+    )
