@@ -12,8 +12,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# About 200 bytes a word, so some 80 MB for each Python worker.
-_REMEMBERED = 400_000
+# About 250 bytes a word, so at most some 250 MB for each Python worker.
+_REMEMBERED = 1_000_000
 
 
 class WordTokenizer:
