@@ -51,7 +51,7 @@ def run(spark: SparkSession, argv: list[str]) -> None:
     """Parse ``argv`` and run the chosen job in ``spark``."""
     parser = argparse.ArgumentParser(prog="cinerank", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
-    files_help = "folder of landed rating files (searched recursively for *.txt)"
+    files_help = "folder of landed rating files (searched recursively), plain or compressed"
     tables_help = "root of the rating table and its reject tables"
     for name, text in (
         ("ingest-ratings", "parse rating files into a new batch of the rating table"),

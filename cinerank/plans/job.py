@@ -69,12 +69,12 @@ def run_dissent_report_job(
     n_movies: int,
     n_users: int,
     rejects_path: str | None = None,
-    pattern: str = "*.txt",
+    pattern: str | None = None,
     resume: bool = False,
 ) -> None:
     """Parse, rank and write the dissenter report; see the module documentation.
 
-    ``pattern`` selects the rating files by name under ``ratings_path`` (searched
+    ``pattern``, if given, selects the rating files by name under ``ratings_path`` (searched
     recursively). ``resume`` lets it replace a partial report of a stopped run.
     """
     params = report_plan.DissentParams(min_ratings, n_movies, n_users)
@@ -105,7 +105,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("-m", "--movies", type=int, required=True)
     parser.add_argument("-u", "--users", type=int, required=True)
     parser.add_argument("--rejects", default=None, help="folder for reject reports (default: <output>._rejects)")
-    parser.add_argument("--pattern", default="*.txt", help="file name pattern of rating files")
+    parser.add_argument("--pattern", default=None, help="file name pattern of rating files (default: all)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("dissent-report").getOrCreate()
     run_dissent_report_job(

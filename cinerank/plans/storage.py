@@ -57,27 +57,6 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-def empty_files(spark: SparkSession, path: str, pattern: str) -> list[str]:
-    """Zero-length files under ``path`` (recursively) whose name matches ``pattern``.
-
-    Spark's file scans skip empty files, so callers that must account for every file
-    find them here, from the file listing alone (names and lengths, no data).
-    """
-    import fnmatch
-
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    found = []
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        status = files.next()
-        name = status.getPath().getName()
-        if status.getLen() == 0 and fnmatch.fnmatch(name, pattern) and not name.startswith(("_", ".")):
-            found.append(status.getPath().toString())
-    return found
-
-
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, path)
     fs.mkdirs(hpath)
