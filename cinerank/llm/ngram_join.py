@@ -3,9 +3,10 @@
 The join is size-aware. A *light* (small) set lists its fixed-size subsets: two light sets that
 are similar enough share a whole subset of the size that the threshold asks for. A *heavy*
 (large) set is cut into more segments of the hash range than two similar sets can differ in, so
-similar heavy sets share a segment. Sets that share a subset or a segment meet in one group,
-where each set scans the inverted lists of its n-grams to count its exact overlap with every
-other one. The boundary between light and heavy is the size at which listing subsets starts to
+similar heavy sets share a segment. Sets that share a subset or a segment meet in one group.
+Short sketches of the sets first rule out members that can't be similar to any other, so their
+texts don't travel. The others scan the inverted lists of their n-grams to count the exact overlap
+with every other one. The boundary between light and heavy is the size at which listing subsets starts to
 cost more rows than cutting segments and scanning lists.
 
 Exact copies are collapsed first. Keys of several n-grams keep common lines and passages from
@@ -32,6 +33,7 @@ from cinerank.llm.work import small_side, stored
 _CLASS_WIDTH = 1.3
 # N-grams in one block of a group; a task holds at most two blocks.
 BLOCK_ELEMENTS = 1 << 19
+_SKETCH_SLOTS = 128
 
 
 @dataclass(frozen=True)
@@ -123,17 +125,47 @@ def join_keys(found: np.ndarray, similarity: Similarity, light: int) -> np.ndarr
     return np.unique(np.concatenate(keys))
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """The set's elements counted by slot, up to 255.
+
+    The sketches of two sets differ in sum by no more than the number of elements that lie in only
+    one of the sets.
+    """
+    slots = (found % np.uint64(_SKETCH_SLOTS)).astype(np.int64)
+    return np.minimum(np.bincount(slots, minlength=_SKETCH_SLOTS), 255).astype(np.uint8)
+
+
+def may_link(sketches: np.ndarray, sizes: np.ndarray, similarity: Similarity, light: int) -> np.ndarray:
+    """Which sets may be similar to another one here. Every set that is similar to one is marked.
+
+    Light sets are all marked: sharing a subset already makes them nearly similar.
+    """
+    marked = sizes <= light
+    counts = sketches.astype(np.int32)
+    # Sums of eight slots bound the difference too, and rule out most sets at less cost.
+    coarse = counts.reshape(len(sizes), -1, 8).sum(axis=2)
+    for i in np.flatnonzero(~marked):
+        if not marked[i]:
+            most = (similarity.whole - similarity.part) * (sizes + sizes[i]) // (similarity.part + similarity.whole)
+            near = np.flatnonzero(np.abs(coarse - coarse[i]).sum(axis=1) <= most)
+            near = near[np.abs(counts[near] - counts[i]).sum(axis=1) <= most[near]]
+            if len(near) > 1:  # it is always near itself
+                marked[near] = True
+    return marked
+
+
 def _signatures(similarity: Similarity):
     light = similarity.light_limit()
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, first, second, keys = [], [], [], []
+            sizes, first, second, sketches, keys = [], [], [], [], []
             for text in batch.column(1).cast(pa.binary()):
                 found = shingle_set(text.as_py(), similarity.words)
                 sizes.append(len(found))
                 first.append(int(mix(found).sum(dtype=np.uint64)))
                 second.append(int(mix(found ^ np.uint64(0x5555555555555555)).sum(dtype=np.uint64)))
+                sketches.append(sketch(found).tobytes())
                 keys.append(join_keys(found, similarity, light).view(np.int64))
             offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
             values = np.concatenate(keys) if keys else np.empty(0, np.int64)
@@ -143,9 +175,10 @@ def _signatures(similarity: Similarity):
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(first, np.uint64).view(np.int64)),
                     pa.array(np.array(second, np.uint64).view(np.int64)),
+                    pa.array(sketches, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
                 ],
-                names=["doc_id", "n_shingles", "digest_a", "digest_b", "keys"],
+                names=["doc_id", "n_shingles", "digest_a", "digest_b", "sketch", "keys"],
             )
 
     return signed
@@ -194,6 +227,20 @@ def similar_pairs(sets: list[np.ndarray], similarity: Similarity) -> list[tuple[
     return links
 
 
+def _members_that_may_link(similarity: Similarity):
+    light = similarity.light_limit()
+
+    def kept(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8)
+        marked = may_link(
+            sketches.reshape(-1, _SKETCH_SLOTS), table["n_shingles"].to_numpy(), similarity, light
+        )
+        return table.select(["doc_id", "pivot", "low", "high"]).filter(pa.array(marked))
+
+    return kept
+
+
 def _linked_in_group(similarity: Similarity):
     def linked(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -247,7 +294,7 @@ def similarity_components(
     signed = stored(
         texts.mapInArrow(
             _signatures(similarity),
-            "doc_id long, n_shingles long, digest_a long, digest_b long, keys array<long>",
+            "doc_id long, n_shingles long, digest_a long, digest_b long, sketch binary, keys array<long>",
         ),
         "ngram-signatures",
     )
@@ -272,7 +319,14 @@ def similarity_components(
         .agg(F.max("n_shingles").alias("n_shingles")),
         "ngram-groups",
     )
-    members = stored(_blocks(met), "ngram-blocks")
+    blocks = stored(_blocks(met), "ngram-blocks")
+    members = stored(
+        named.select("doc_id", "n_shingles", "sketch").join(small_side(blocks), "doc_id")
+        .groupBy("pivot", "low", "high")
+        .applyInArrow(_members_that_may_link(similarity), "doc_id long, pivot long, low int, high int")
+        .distinct(),
+        "ngram-members",
+    )
     links = (
         texts.join(small_side(members), "doc_id")
         .groupBy("pivot", "low", "high")

@@ -92,6 +92,19 @@ def test_similar_sets_always_share_a_key():
         if 100 * both >= 85 * (len(base) + len(other) - both) > 0:
             keys = (ngram_join.join_keys(s, similarity, light) for s in (base, other))
             assert len(np.intersect1d(*keys))
+            sketches = np.stack([ngram_join.sketch(s) for s in (base, other)])
+            sizes = np.array([len(base), len(other)])
+            assert ngram_join.may_link(sketches, sizes, similarity, 0).all()
+
+
+def test_sets_that_only_share_a_passage_are_ruled_out():
+    draw = np.random.default_rng(4)
+    passage = draw.integers(0, 2**64 - 1, 100, dtype=np.uint64)
+    sets = [np.append(passage, draw.integers(0, 2**64 - 1, 200, dtype=np.uint64)) for _ in range(30)]
+    sets.append(np.append(sets[7][:-5], draw.integers(0, 2**64 - 1, 5, dtype=np.uint64)))
+    sketches, sizes = np.stack([ngram_join.sketch(s) for s in sets]), np.full(len(sets), 300)
+    marked = ngram_join.may_link(sketches, sizes, ngram_join.Similarity(), 13)
+    assert np.flatnonzero(marked).tolist() == [7, 30]
 
 
 def test_quality_counts_match_their_definitions(documents, texts):
