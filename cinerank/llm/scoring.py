@@ -1,13 +1,12 @@
-"""Score texts with an interpolated n-gram language model learned from the corpus.
+"""Score texts with an interpolated trigram model learned from the corpus.
 
-The model predicts each word's class from the class before it, and the word from its class. The
-most frequent words are classes of their own; all others share classes by hash, so the table of
-class pairs has a fixed size. Maximum-likelihood estimates with one class of context, with none
-and the uniform one are mixed. The mixture weights depend on how often the context was seen, and
-expectation-maximisation learns them on counts held out from the estimates.
+Each word is predicted from the two words before it, from the one before it, and from its own
+frequency. The three estimates are mixed. The mixture weights depend on how often the context was
+seen, and expectation-maximisation learns them on texts held out from the estimates.
 
-Word counts are exact and grow with the vocabulary. Frequent words are looked up inside the tasks;
-all others meet their counts in a join.
+All counts are exact and grow with the corpus. Texts are gathered into blocks, and each block asks
+once for the counts of its distinct words, pairs and triples. The requests are answered by ranges
+of the n-grams' hashes, so neither a table of n-grams nor a frequent one has to fit into a task.
 """
 
 from __future__ import annotations
@@ -17,188 +16,234 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.hashing import word_hashes
+from cinerank.llm.hashing import mix, word_hashes
 from cinerank.llm.work import stored
 
-_OWN_CLASSES = 384
-_SHARED_CLASSES = 128
-_CLASSES = _OWN_CLASSES + _SHARED_CLASSES
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _END = np.uint64(0x5BD1E995)  # stands for the end of a text, which is a token too
-_FREQUENT = 1 << 17
-_FLUSH = 1 << 21
-
-
-@dataclass(frozen=True)
-class NgramModel:
-    """``log_class[i, j]``: log10 probability of class j after class i, less the log10 of the
-    smoothed size of class j. ``frequent`` and ``counts``: sorted hashes of frequent words."""
-
-    own: np.ndarray
-    own_class: np.ndarray
-    log_class: np.ndarray
-    frequent: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    vocabulary: int
+_START = np.uint64(0x1B873593)  # stands before the end of the text before
+_BLOCK = 1 << 19  # tokens after which a block of texts is closed
+_RANGE = 1 << 21  # n-grams of all requests that one range of hashes should hold
+_KEPT, _APART, _SCORED = 0, 1, 2
 
 
 def _tokens(text: bytes | None) -> np.ndarray:
     return np.append(word_hashes(text.lower()) if text else np.empty(0, np.uint64), _END)
 
 
-def _look_up(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the values in a sorted table, and whether they are there."""
-    if not len(table):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return at, table[at] == values
-
-
-def _classes(tokens: np.ndarray, own: np.ndarray, own_class: np.ndarray) -> np.ndarray:
-    at, known = _look_up(own, tokens)
-    shared = _OWN_CLASSES + (tokens % np.uint64(_SHARED_CLASSES)).astype(np.int64)
-    return np.where(known, own_class[at], shared) if len(own) else shared
+def _planes(values: np.ndarray) -> bytes:
+    """The values' bytes by significance, without those that are 0 in all of them."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    used = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([used]) + planes[:used].tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    values[:, : data[0]] = planes.T
+    return values.view("<u8").ravel()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of one role (kept, held apart or only scored) together, as numbers of their words."""
+    held, sizes, made = {}, {}, 0
+
+    def block(key: tuple) -> pa.RecordBatch:
+        nonlocal made
+        ids, tokens = zip(*held.pop(key))
+        sizes.pop(key)
+        words, numbers = np.unique(np.concatenate(tokens), return_inverse=True)
+        made += 1
+        columns = {
+            "block": pa.array([(TaskContext.get().partitionId() << 32) + made], pa.int64()),
+            "role": pa.array([key[0]], pa.int32()),
+            "held_out": pa.array([key[1]], pa.bool_()),
+            "doc_ids": pa.array([[i.as_py() for i in ids]], pa.list_(ids[0].type)),
+            "sizes": pa.array([[len(t) for t in tokens]], pa.list_(pa.int64())),
+            "words": pa.array([_planes(words)], pa.binary()),
+            "numbers": pa.array([_planes(numbers)], pa.binary()),
+        }
+        return pa.RecordBatch.from_pydict(columns)
 
+    for batch in batches:
+        doc_ids, texts, held_out, roles = batch.columns
+        for i, text, *key in zip(doc_ids, texts.cast(pa.binary()), roles.to_pylist(), held_out.to_pylist()):
+            key, tokens = tuple(key), _tokens(text.as_py())
+            held.setdefault(key, []).append((i, tokens))
+            sizes[key] = sizes.get(key, 0) + len(tokens)
+            if sizes[key] >= _BLOCK:
+                yield block(key)
+    for key in list(held):
+        yield block(key)
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts, added up within each task before the shuffle."""
-    held, size = [], 0
 
-    def counted() -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
+def _grams(words: bytes, numbers: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every token's word, pair and triple one after the other, and the texts' first tokens.
 
-    for batch in batches:
-        for text in batch.column(0).cast(pa.binary()):
-            held.append(_tokens(text.as_py()))
-            size += len(held[-1])
-            if size > _FLUSH:
-                yield counted()
-                held, size = [], 0
-    if held:
-        yield counted()
-
-
-def _count_pairs(own: np.ndarray, own_class: np.ndarray):
-    """Class pair counts of each task, apart for held-out documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, _CLASSES * _CLASSES), dtype=np.int64)
-        start = _classes(np.array([_END]), own, own_class)
+    The two lowest bits tell the three kinds apart.
+    """
+    tokens = _from_planes(words)[_from_planes(numbers)]
+    firsts = np.cumsum(sizes) - sizes
+    # Each text follows the end of another one, or the same sign before the first.
+    before = np.concatenate(([_END], tokens[:-1]))
+    earlier = np.concatenate(([_START], before[:-1]))
+    earlier[firsts] = _START
+    pairs = mix(before * _FACTOR + tokens)
+    triples = mix(mix(earlier * _FACTOR + before) * _FACTOR + tokens)
+    kinds = [(g & ~np.uint64(3)) | np.uint64(k) for k, g in enumerate((tokens, pairs, triples))]
+    return np.concatenate(kinds), firsts
+
+
+def _requests(bits: int):
+    """Each block's distinct n-grams, with their counts in it, by range of their hashes."""
+
+    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
         for batch in batches:
-            for text, apart in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist()):
-                classes = np.concatenate((start, _classes(_tokens(text.as_py()), own, own_class)))
-                np.add.at(totals[int(apart)], classes[:-1] * _CLASSES + classes[1:], 1)
-        for apart in (0, 1):
-            pairs = np.flatnonzero(totals[apart])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(pairs), apart)), pa.array(pairs), pa.array(totals[apart][pairs])],
-                names=["apart", "pair", "n"],
-            )
+            for block, role, words, numbers, sizes in zip(*batch.columns):
+                grams, n = np.unique(_grams(words.as_py(), numbers.as_py(), np.array(sizes.as_py()))[0], return_counts=True)
+                cuts = np.concatenate(([0], np.searchsorted(grams, edges), [len(grams)]))
+                found = np.flatnonzero(np.diff(cuts))
+                steps = [np.diff(grams[cuts[r] : cuts[r + 1]], prepend=np.uint64(0)) for r in found]
+                counts = [n[cuts[r] : cuts[r + 1]] for r in found]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(found, pa.int64()),
+                        pa.array([block.as_py()] * len(found), pa.int64()),
+                        pa.array([role.as_py()] * len(found), pa.int32()),
+                        pa.array([_planes(s) for s in steps], pa.binary()),
+                        pa.array([_planes(c) if role.as_py() != _SCORED else None for c in counts], pa.binary()),
+                    ],
+                    names=["range", "block", "role", "grams", "counts"],
+                )
+
+    return request
+
+
+def _answers(requests: pa.Table) -> pa.Table:
+    """The corpus counts of the n-grams that each block asked for, in the same order.
+
+    Blocks held apart also get the counts without texts like them. ``tokens`` and ``vocabulary``
+    are totals of the range, given once.
+    """
+    blocks, roles = requests["block"].to_pylist(), requests["role"].to_pylist()
+    asked = [np.cumsum(_from_planes(g.as_py()), dtype=np.uint64) for g in requests["grams"]]
+    cuts = np.cumsum([0, *map(len, asked)])
+    grams, at = np.unique(np.concatenate(asked), return_inverse=True)
+    totals = np.zeros((2, len(grams)), dtype=np.uint64)
+    for i, counts in enumerate(requests["counts"]):
+        if roles[i] != _SCORED:
+            # The n-grams of one request are distinct.
+            totals[roles[i], at[cuts[i] : cuts[i + 1]]] += _from_planes(counts.as_py())
+    kept, total = totals[_KEPT], totals.sum(axis=0)
+    single = total[(grams & np.uint64(3)) == 0]
+    places = [at[cuts[i] : cuts[i + 1]] for i in range(len(blocks))]
+    none = [0] * (len(blocks) - 1)
+    return pa.table(
+        {
+            "block": pa.array(blocks, pa.int64()),
+            "range": requests["range"],
+            "total": pa.array([_planes(total[p]) for p in places], pa.binary()),
+            "kept": pa.array([_planes(kept[p]) if r == _APART else None for p, r in zip(places, roles)], pa.binary()),
+            "tokens": pa.array([int(single.sum()), *none], pa.int64()),
+            "vocabulary": pa.array([int((single > 0).sum()), *none], pa.int64()),
+        }
+    )
+
 
-    return count
+@dataclass(frozen=True)
+class Estimates:
+    """For each token: its probability after two words, after one and on its own, the bucket of
+    its context's frequency, and its word's count."""
 
+    mixed: np.ndarray
+    buckets: np.ndarray
+    counts: np.ndarray
 
-def mixture_weights(kept: np.ndarray, apart: np.ndarray, steps: int = 50) -> np.ndarray:
-    """Weights of the pair, single and uniform estimates for each context-frequency bucket.
 
-    Estimates come from the ``kept`` pair counts, and the weights maximise the likelihood of the
-    counts held ``apart``. Buckets are powers of two of the context's count.
-    """
-    estimates, buckets = _estimates(kept)
-    weights = np.full((64, 3), 1 / 3)
+def estimates(counts: np.ndarray, firsts: np.ndarray, ends: int, tokens: int, vocabulary: int) -> Estimates:
+    """``counts``: rows of the tokens' word, pair and triple counts. ``ends``: texts behind them."""
+    single, pair, triple = counts
+    before = np.concatenate(([ends], single[:-1]))
+    before[firsts] = ends
+    context = np.concatenate(([ends], pair[:-1]))
+    context[firsts] = ends
+    alone = (single + 0.5) / (tokens + 0.5 * (vocabulary + 1))
+    # A context that was never seen has no estimate of its own; its place goes to the shorter one.
+    after_one = np.where(before > 0, pair / np.maximum(before, 1), alone)
+    after_two = np.where(context > 0, triple / np.maximum(context, 1), after_one)
+    bucket = np.where(context > 0, 64 + np.log2(np.maximum(context, 1)), np.log2(before + 1)).astype(np.int64)
+    return Estimates(np.stack((after_two, after_one, alone), axis=1), bucket, single)
+
+
+def mixture_weights(buckets: np.ndarray, mixed: np.ndarray, n: np.ndarray, steps: int = 50) -> np.ndarray:
+    """Weights of the three estimates for each bucket that make ``n`` tokens of each row likeliest."""
+    weights = np.full((128, 3), 1 / 3)
     for _ in range(steps):
-        mixed = sum(weights[buckets, i][:, None] * estimates[i] for i in range(3))
-        scaled = apart / mixed
-        share = np.stack([weights[buckets, i] * (estimates[i] * scaled).sum(axis=1) for i in range(3)], axis=1)
-        totals = np.full((64, 3), 1e-3)
+        share = weights[buckets] * mixed
+        share *= (n / share.sum(axis=1))[:, None]
+        totals = np.full((128, 3), 1e-3)
         np.add.at(totals, buckets, share)
         weights = totals / totals.sum(axis=1, keepdims=True)
     return weights
 
 
-def _estimates(pairs: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray, float], np.ndarray]:
-    context = pairs.sum(axis=1)
-    single = pairs.sum(axis=0) / max(pairs.sum(), 1)
-    after = pairs / np.maximum(context, 1)[:, None]
-    # A context that was never seen has no estimate of its own; its place goes to single classes.
-    after[context == 0] = single
-    buckets = np.floor(np.log2(context + 1)).astype(np.int64)
-    return (after, np.broadcast_to(single, after.shape), np.full(after.shape, 1 / len(pairs))), buckets
+def _counted(batch: pa.RecordBatch, column: str) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+    """Each block with its tokens' word, pair and triple counts and its texts' first tokens."""
+    for i in range(batch.num_rows):
+        row = batch.slice(i, 1).to_pylist()[0]
+        grams, firsts = _grams(row["words"], row["numbers"], np.array(row["sizes"]))
+        answers = sorted(row["answers"], key=lambda a: a["range"])
+        counts = np.concatenate([_from_planes(a[column]) for a in answers]).astype(np.int64)
+        yield row, counts[np.unique(grams, return_inverse=True)[1]].reshape(3, -1), firsts
 
 
-def learn_model(training: DataFrame) -> tuple[NgramModel, DataFrame]:
-    """The model, and the table of exact word counts (``word``, ``n``) behind it."""
-    texts = training.select("text")
-    counts = stored(
-        texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
-        "word-counts",
-    )
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(_FREQUENT).toPandas()
-    word, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    order = np.argsort(word[:_OWN_CLASSES])
-    own, own_class = word[:_OWN_CLASSES][order], order
-    apart = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
-    pairs = (
-        texts.select("text", F.coalesce(apart, F.lit(False)).alias("apart"))
-        .mapInArrow(_count_pairs(own, own_class), "apart long, pair long, n long")
-        .groupBy("apart", "pair").agg(F.sum("n").alias("n")).toPandas()
-    )
-    table = np.zeros((2, _CLASSES * _CLASSES))
-    table[pairs["apart"].to_numpy(np.int64), pairs["pair"].to_numpy(np.int64)] = pairs["n"]
-    kept, held = table.reshape(2, _CLASSES, _CLASSES)
-    weights = mixture_weights(kept, held)
-    estimates, buckets = _estimates(kept + held)
-    probability = sum(weights[buckets, i][:, None] * estimates[i] for i in range(3))
-    # Tokens and distinct words of each shared class, without words that have their own.
-    shared = counts.groupBy(F.pmod(F.col("word"), F.lit(_SHARED_CLASSES)).alias("slot")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("words")
-    ).toPandas()
-    size, words = np.zeros(_CLASSES), np.zeros(_CLASSES)
-    size[_OWN_CLASSES + shared["slot"].to_numpy(np.int64)] = shared["n"]
-    words[_OWN_CLASSES + shared["slot"].to_numpy(np.int64)] = shared["words"]
-    slots = _OWN_CLASSES + (word[:_OWN_CLASSES] % np.uint64(_SHARED_CLASSES)).astype(np.int64)
-    np.subtract.at(size, slots, n[:_OWN_CLASSES])
-    np.subtract.at(words, slots, 1)
-    within = np.log10(size + 0.5 * (words + 1))
-    # A class of one word always holds that word.
-    within[: len(own)] = np.log10(n[:_OWN_CLASSES] + 0.5)
-    order = np.argsort(word)
-    model = NgramModel(
-        own, own_class, np.log10(probability) - within, word[order], n[order], int(total["tokens"]), int(total["words"])
-    )
-    return model, counts
-
-
-def _score(model: NgramModel):
-    """What a text's frequent words and classes say, and its other words for the join."""
-    start = _classes(np.array([_END]), model.own, model.own_class)
-
-    def score(texts: pa.Array) -> pa.Array:
-        n_tokens, known, weight, classed, rare = [], [], [], [], []
-        for text in texts.cast(pa.binary()):
-            tokens = _tokens(text.as_py())
-            classes = np.concatenate((start, _classes(tokens, model.own, model.own_class)))
-            at, frequent = _look_up(model.frequent, tokens)
-            n_tokens.append(len(tokens))
-            known.append(int(frequent.sum()))
-            weight.append(float(np.log10(model.counts[at[frequent]] + 0.5).sum()))
-            classed.append(float(model.log_class[classes[:-1], classes[1:]].sum()))
-            rare.append(tokens[~frequent].view(np.int64))
-        offsets = np.concatenate(([0], np.cumsum([len(r) for r in rare]))).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rare) if rare else [], pa.int64()))
-        return pa.StructArray.from_arrays(
-            [pa.array(n_tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(weight, pa.float64()), pa.array(classed, pa.float64()), lists],
-            names=["n_tokens", "known", "weight", "classed", "rare"],
-        )
-
-    return F.arrow_udf(
-        score, "struct<n_tokens: long, known: long, weight: double, classed: double, rare: array<long>>"
-    )
+def _profile(tokens: int, vocabulary: int):
+    """How many tokens held apart have which estimates, in steps of half a power of two."""
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, counts, firsts in _counted(batch, "kept"):
+                # The last token of a block is the end of a text.
+                found = estimates(counts, firsts, counts[0, -1], tokens, vocabulary)
+                with np.errstate(divide="ignore"):
+                    steps = np.maximum(np.round(-2 * np.log2(found.mixed)), 0)
+                steps = np.where(found.mixed > 0, np.minimum(steps, 254), 255).astype(np.int64)
+                keys, n = np.unique(
+                    (found.buckets << 24) + (steps[:, 0] << 16) + (steps[:, 1] << 8) + steps[:, 2], return_counts=True
+                )
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
+
+    return profile
+
+
+def _scores(weights: np.ndarray, tokens: int, vocabulary: int):
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        smoothed = np.log10(tokens + 0.5 * (vocabulary + 1))
+        for batch in batches:
+            doc_ids = batch.column("doc_ids")
+            for i, (row, counts, firsts) in enumerate(_counted(batch, "total")):
+                found = estimates(counts, firsts, counts[0, -1], tokens, vocabulary)
+                model = np.log10((weights[found.buckets] * found.mixed).sum(axis=1))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        doc_ids[i].values,
+                        pa.array([row["held_out"]] * len(firsts), pa.bool_()),
+                        pa.array(row["sizes"], pa.int64()),
+                        pa.array(np.add.reduceat((found.counts > 0).astype(np.int64), firsts)),
+                        pa.array([tokens] * len(firsts), pa.int64()),
+                        pa.array(np.add.reduceat(np.log10(found.counts + 0.5) - smoothed, firsts)),
+                        pa.array(np.add.reduceat(model, firsts)),
+                    ],
+                    names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+                )
+
+    return score
 
 
 def score_documents(documents: DataFrame, is_held_out: Column) -> DataFrame:
@@ -210,30 +255,44 @@ def score_documents(documents: DataFrame, is_held_out: Column) -> DataFrame:
     empty: its one token is the end. Repeated rows are scored alike. Without training rows all
     words are equally unlikely. An empty table gives no rows.
     """
-    marked = documents.select("doc_id", "text", is_held_out.alias("held_out"))
-    model, counts = learn_model(marked.where("NOT held_out"))
-    scored = stored(
-        marked.select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", _score(model)("text").alias("s")
-        ).select("row", "doc_id", "held_out", "s.*"),
-        "text-scores",
+    # Equal texts are held apart together, so that no text is predicted from its own copy.
+    apart = F.coalesce(F.pmod(F.xxhash64("text"), F.lit(10)) == 0, F.lit(False))
+    role = F.when(~F.col("held_out"), F.when(apart, _APART).otherwise(_KEPT)).otherwise(_SCORED)
+    marked = documents.select("doc_id", "text", is_held_out.alias("held_out")).withColumn("role", role)
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    layout = (
+        f"block long, role int, held_out boolean, doc_ids array<{id_type}>, sizes array<long>, words binary, "
+        "numbers binary"
+    )
+    blocks = stored(marked.mapInArrow(_blocks, layout), "scoring-blocks")
+    size = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    requests = blocks.select("block", "role", "words", "numbers", "sizes").mapInArrow(
+        _requests(max(1, (3 * size // _RANGE).bit_length())),
+        "range long, block long, role int, grams binary, counts binary",
     )
-    looked_up = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(counts, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 0.5) - F.log10(F.lit(0.5))).alias("more"))
+    answers = stored(
+        requests.groupBy("range").applyInArrow(
+            _answers, "block long, range long, total binary, kept binary, tokens long, vocabulary long"
+        ),
+        "scoring-counts",
+    )
+    known = answers.agg(F.sum("tokens").alias("tokens"), F.sum("vocabulary").alias("vocabulary")).first()
+    tokens, vocabulary = known["tokens"] or 0, known["vocabulary"] or 0
+
+    def answered(column: str, some: DataFrame) -> DataFrame:
+        own = answers.where(F.col(column).isNotNull()).groupBy("block")
+        return some.join(own.agg(F.collect_list(F.struct("range", column)).alias("answers")), "block")
+
+    profile = (
+        answered("kept", blocks.where(F.col("role") == _APART))
+        .mapInArrow(_profile(tokens, vocabulary), "key long, n long")
+        .groupBy("key").agg(F.sum("n").alias("n")).toPandas()
     )
-    joined = scored.join(looked_up, "row", "left").na.fill(0, ["found"]).na.fill(0.0, ["more"])
-    # Words that no training text holds count 0, and so add log10(0.5) each.
-    weight = F.col("weight") + F.size("rare") * F.log10(F.lit(0.5)) + F.col("more")
-    smoothed = float(np.log10(model.tokens + 0.5 * (model.vocabulary + 1)))
-    return joined.select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("known") + F.col("found")).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (weight - F.col("n_tokens") * smoothed).alias("base_score"),
-        (weight + F.col("classed")).alias("score"),
+    key = profile["key"].to_numpy(np.int64)
+    steps = np.stack([(key >> shift) & 255 for shift in (16, 8, 0)], axis=1)
+    weights = mixture_weights(key >> 24, np.where(steps < 255, 2.0 ** (-steps / 2), 0), profile["n"].to_numpy(float))
+    scores = (
+        f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+        "score double"
     )
+    return answered("total", blocks).mapInArrow(_scores(weights, tokens, vocabulary), scores)

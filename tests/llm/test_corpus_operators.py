@@ -284,12 +284,26 @@ def test_language_model_scores(documents, texts):
 
 
 def test_mixture_weights_prefer_contexts_that_predict():
-    pairs = np.full((8, 8), 1.0)
-    pairs[np.arange(8), (np.arange(8) + 1) % 8] = 1000
-    weights = scoring.mixture_weights(pairs, pairs)
+    mixed = np.array([[0.99, 0.125, 0.125], [0.001, 0.125, 0.125]])
+    weights = scoring.mixture_weights(np.array([9, 9]), mixed, np.array([8000.0, 56.0]))
     assert weights[9][0] > 0.95
 
 
+def test_language_model_knows_rare_word_sequences(spark):
+    """All words are about equally frequent and rare; only their order tells the two texts apart."""
+    draw = random.Random(8)
+    names = [f"w{i}" for i in range(3000)]
+    phrases = [draw.sample(names, 6) for _ in range(1500)]
+    texts = [" ".join(" ".join(p) for p in draw.sample(phrases, 40)) for _ in range(400)]
+    known = [w for p in phrases[:30] for w in p]
+    rows = [*enumerate(texts), (1000, " ".join(known)), (1001, " ".join(draw.sample(known, len(known))))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in scoring.score_documents(table, F.col("doc_id") >= 1000).collect()}
+    assert got[1000]["base_score"] == pytest.approx(got[1001]["base_score"])
+    # Five of six words follow from the word before, each over a thousand times likelier.
+    assert got[1000]["score"] - got[1001]["score"] > 2 * len(known)
+
+
 def test_license_texts_match_in_any_printing(spark):
     mit = licenses.KNOWN_LICENSES["MIT"][-1]
     rows = [
