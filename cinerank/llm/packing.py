@@ -48,7 +48,8 @@ def best_fit(counts: dict[int, int], shape: SequenceShape) -> np.ndarray:
     """Placements as rows (length, first piece, pieces, first sequence, offset).
 
     Piece numbers count the pieces of one length; the row puts ``pieces`` of them into as many
-    sequences, one each, from ``first sequence`` on.
+    sequences, one each, from ``first sequence`` on. Equal pieces that fit into one sequence
+    together are stacked in it, with a row for each layer.
     """
     capacity = np.array([shape.tokens, shape.documents, shape.attention], dtype=np.float64)
     scale = np.array(shape.weights) / capacity
@@ -67,6 +68,19 @@ def best_fit(counts: dict[int, int], shape: SequenceShape) -> np.ndarray:
         left[used], first[used], size[used] = remaining, start, number
         used += 1
 
+    def stack(length: int, done: int, number: int, start: int, room: np.ndarray, most: int) -> None:
+        """Fill equal sequences from ``start`` on with ``most`` pieces each, the last with the rest."""
+        need = np.array([length, 1, length * length], dtype=np.float64)
+        full, rest = divmod(number, most)
+        for layer in range(most if full else rest):
+            width = full + (layer < rest)
+            rows.append((length, done, width, start, int(shape.tokens - room[0]) + layer * length))
+            done += width
+        if full:
+            add(room - most * need, start, full)
+        if rest:
+            add(room - rest * need, start + full, 1)
+
     for length in sorted(counts, reverse=True):
         need, done, count = np.array([length, 1, length * length], dtype=np.float64), 0, counts[length]
         while done < count:
@@ -75,18 +89,18 @@ def best_fit(counts: dict[int, int], shape: SequenceShape) -> np.ndarray:
                 (rest >= 0).all(axis=1) & (size[:used] > 0), ((rest * scale) ** 2).sum(axis=1), np.inf
             )
             best = int(score.argmin()) if used else -1
+            # The sequence that fits best still does so with one piece more, until it is full.
             if best < 0 or not np.isfinite(score[best]):
-                number = count - done
-                rows.append((length, done, number, sequences, 0))
-                add(capacity - need, sequences, number)
-                sequences += number
+                number, most = count - done, int((capacity // need).min())
+                start, room = sequences, capacity
+                sequences += -(-number // most)
             else:
-                number = min(count - done, int(size[best]))
-                start, remaining = int(first[best]), rest[best].copy()
-                rows.append((length, done, number, start, int(shape.tokens - left[best, 0])))
-                first[best] += number
-                size[best] -= number
-                add(remaining, start, number)
+                start, room = int(first[best]), left[best].copy()
+                most = int((room // need).min())
+                number = min(count - done, int(size[best]) * most)
+                first[best] += -(-number // most)
+                size[best] -= -(-number // most)
+            stack(length, done, number, start, room, most)
             done += number
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 5)
 

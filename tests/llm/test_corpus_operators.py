@@ -178,6 +178,17 @@ def test_packing_respects_every_capacity():
     assert all(sum(x) <= 100 and len(x) <= 3 and sum(v * v for v in x) <= 10_000 for x in load.values())
 
 
+def test_packing_stacks_pieces_of_one_frequent_length():
+    def used(counts, shape=packing.SequenceShape()):
+        placed = packing.best_fit(counts, shape)
+        return int((placed[:, 3] + placed[:, 2]).max())
+
+    assert used({500: 1000}) == 250
+    assert used({500: 1001}) == 251
+    assert used({1000: 10, 300: 5000}) == 10 + math.ceil((5000 - 10 * 3) / 6)
+    assert used({10: 40}, packing.SequenceShape(100, 3, 10_000)) == 14
+
+
 def test_url_rules_and_models(spark):
     rules = [urls.UrlRule("block", "net"), urls.UrlRule("allow", "a.net", "/en/"), urls.UrlRule("allow", "org")]
     rows = [
