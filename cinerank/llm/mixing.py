@@ -104,10 +104,10 @@ def leaf_plans(counted: DataFrame, levels: list[str], mixture: Mixture) -> DataF
     inside = ranged.join(small_side(edge), [*levels, "range"])
     within = inside.withColumn("total", F.col("before") + F.sum("tokens").over(Window.partitionBy(*levels).orderBy("place")))
     last = within.where("total <= rest").groupBy(*levels).agg(F.max("place").alias("last"))
-    # Without a whole document inside the range, the cut lies just before it.
-    cut = edge.join(last, levels, "left").select(
-        *levels, F.coalesce("last", F.shiftleft(F.col("range"), 52) - 1).alias("cut")
-    )
+    # Without a whole document inside the range, the cut lies just before it. Nothing lies before
+    # the first range, so there is no cut then.
+    before = F.when(F.col("range") > -2048, F.shiftleft(F.col("range"), 52) - 1)
+    cut = edge.join(last, levels, "left").select(*levels, F.coalesce("last", before).alias("cut"))
     return plans.join(cut, levels, "left").select(*levels, "epochs", "cut")
 
 

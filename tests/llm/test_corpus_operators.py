@@ -222,6 +222,16 @@ def test_mixture_reaches_its_targets(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, mixed.collect()))
 
 
+def test_exhausted_leaf_gets_no_further_epoch(spark):
+    """With so many documents, some have the smallest hashes of the epoch after the last."""
+    table = spark.range(150_000).select(
+        F.col("id").alias("doc_id"), F.lit("w w").alias("text"), F.expr("if(id < 60000, 'a', 'b')").alias("source")
+    )
+    mixture = mixing.Mixture({"source": {"a": 0.99, "b": 0.01}}, max_epochs=2)
+    mixed = mixing.mix_documents(table, {"source": "source"}, mixture).where("source = 'a'")
+    assert mixed.agg(F.count("*"), F.max("mix_epoch")).first() == (120_000, 1)
+
+
 def test_language_held_out_accuracy_and_mixtures(spark):
     """Made-up languages: each writes words from its own syllables."""
     draw = random.Random(2)
