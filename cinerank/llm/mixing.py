@@ -13,7 +13,7 @@ is one cut value per leaf.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,20 +24,27 @@ from cinerank.llm.work import small_side, stored
 
 @dataclass(frozen=True)
 class Mixture:
-    """``weights``: for each level's column, weights of its values; others weigh 1. ``share``: the
-    budget as a share of all tokens. ``max_epochs``: how often a document may be used."""
+    """``weights``: for each level's column, weights of its values. ``others``: for each level's
+    column, the weight of all other values, null included; 1 by default. ``size_powers``: for each
+    level's column, the power of a node's tokens that its weight is multiplied by; 0 by default.
+    ``share``: the budget as a share of all tokens. ``max_epochs``: how often a document may be
+    used."""
 
     weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
     share: float = 1.0
     max_epochs: int = 4
     seed: int = 1
+    others: Mapping[str, float] = field(default_factory=dict)
+    size_powers: Mapping[str, float] = field(default_factory=dict)
 
     def __post_init__(self):
-        if any(w < 0 for level in self.weights.values() for w in level.values()):
+        if any(w < 0 for level in self.weights.values() for w in level.values()) or any(
+            w < 0 for w in self.others.values()
+        ):
             raise ValueError("weights can't be negative")
 
     def weight(self, column: str, value: Column) -> Column:
-        known = F.lit(1.0)
+        known = F.lit(float(self.others.get(column, 1.0)))
         for name, weight in self.weights.get(column, {}).items():
             known = F.when(value == name, F.lit(float(weight))).otherwise(known)
         return known
@@ -59,7 +66,11 @@ def allotments(leaves: DataFrame, levels: list[str], mixture: Mixture) -> DataFr
         nodes = (
             supply.groupBy(*keys, column)
             .agg(F.sum("supply").alias("supply"))
-            .withColumn("weight", mixture.weight(column, F.col(column)))
+            .withColumn(
+                "weight",
+                mixture.weight(column, F.col(column))
+                * F.pow("supply", F.lit(float(mixture.size_powers.get(column, 0.0)))),
+            )
             .where("weight > 0 AND supply > 0")
             .join(above, keys)
         )
@@ -124,9 +135,8 @@ def mix_documents(
     """
     names = [f"mix_level_{i}" for i in range(len(levels))]
     named = dict(zip(levels, names, strict=True))
-    inner = Mixture(
-        {named[k]: v for k, v in mixture.weights.items()}, mixture.share, mixture.max_epochs, mixture.seed
-    )
+    by_level = ("weights", "others", "size_powers")
+    inner = replace(mixture, **{f: {named[k]: v for k, v in getattr(mixture, f).items()} for f in by_level})
     rows = F.struct(*(c for c in documents.columns if c not in ("mix_epoch", "mix_place")))
     groups = [F.coalesce(F.expr(v).cast("string"), F.lit("")).alias(named[k]) for k, v in levels.items()]
     grouped = documents.select(rows.alias("row"), *groups)

@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinerank.llm import language, licenses, mixing, nearest, ngram_join, packing, quality, scoring, spans, urls
+from cinerank.llm import jobs, language, licenses, mixing, nearest, ngram_join, packing, quality, scoring, spans, urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, epochs int, keys string"
 
@@ -222,6 +222,16 @@ def test_mixture_reaches_its_targets(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, mixed.collect()))
 
 
+def test_production_mixture_follows_measured_sizes(spark):
+    """Equal sources are used alike whatever their names, and an unlisted language stays small."""
+    rows = [(i, "w " * 10, "en" if i % 10 else None, f"src{i // 10 % 4}") for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mixing.mix_documents(table, jobs.MIXTURE_LEVELS, jobs.MIXTURE).cache()
+    got = [r["count"] for r in mixed.groupBy("source").count().collect()]
+    assert len(got) == 4 and max(got) - min(got) <= 4
+    assert mixed.where("lang IS NULL").count() <= 0.04 * mixed.count()
+
+
 def test_exhausted_leaf_gets_no_further_epoch(spark):
     """With so many documents, some have the smallest hashes of the epoch after the last."""
     table = spark.range(150_000).select(
