@@ -1,7 +1,8 @@
 """Remove passages that an earlier document already holds, by hashing runs of sentences.
 
 From every sentence on, and up to every sentence, the shortest run of consecutive sentences with
-enough words is hashed. A run that occurs in several places is kept in the first one, by document
+enough words is hashed. Two or more whole sentences need fewer words than a single one, so that a
+passage is also found when its first and last sentence are joined to other text. A run that occurs in several places is kept in the first one, by document
 id and position, and its sentences are removed everywhere else. Runs overlap, so a long repeated
 passage is covered whole.
 """
@@ -20,6 +21,7 @@ from cinerank.llm.work import small_side, stored
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
+_JOINED_WORDS = 12  # words that make two or more whole sentences a run
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[list(b".!?")] = True
 
@@ -41,12 +43,13 @@ def sentence_runs(text: bytes, least_words: int) -> tuple[np.ndarray, np.ndarray
     after = np.flatnonzero(last) + 1  # the word after each sentence
     begin = np.concatenate(([0], after[:-1]))
     firsts = np.append(starts[begin], len(text))
-    # Shortest runs from each sentence on, and up to each sentence.
-    forward = np.searchsorted(after, begin + least_words)
-    backward = np.searchsorted(begin, after - least_words, side="right") - 1
-    count = np.arange(len(begin))
-    low = np.concatenate((count[forward < len(after)], backward[backward >= 0]))
-    high = np.concatenate((forward[forward < len(after)], count[backward >= 0]))
+    # Long single sentences, and the shortest runs of several from and up to each sentence.
+    count, joined = np.arange(len(begin)), min(_JOINED_WORDS, least_words)
+    forward = np.maximum(np.searchsorted(after, begin + joined), count + 1)
+    backward = np.minimum(np.searchsorted(begin, after - joined, side="right") - 1, count - 1)
+    single = count[after - begin >= least_words]
+    low = np.concatenate((single, count[forward < len(after)], backward[backward >= 0]))
+    high = np.concatenate((single, forward[forward < len(after)], count[backward >= 0]))
     if not len(low):
         return none.astype(np.uint64), none, none, firsts
     low, high = np.unique(np.stack((low, high)), axis=1)

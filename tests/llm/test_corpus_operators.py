@@ -296,6 +296,19 @@ def test_repeated_spans_go_and_the_first_stays(spark):
     }
 
 
+@pytest.mark.parametrize("size", [51, 60, 70, 80])
+def test_repeated_passages_inside_other_sentences_go(spark, size):
+    """The passage starts and ends within sentences, so only its whole sentences can go."""
+    words = [f"p{i}" for i in range(size)]
+    for end in (18, 25, 32, *range(39, size - 12, 7)):
+        words[end] += "."
+    whole = " ".join(words[19:33]) + " "
+    rows = [(i, f"Own{i} start " + " ".join(words) + f" tail{i} words.") for i in (1, 2)]
+    got = dict(map(tuple, spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert got[1] == rows[0][1]
+    assert whole in rows[1][1] and whole not in got[2]
+
+
 def test_language_model_scores(documents, texts):
     apart = language.held_out(F.col("doc_id"), 5, 1)
     got = {r["doc_id"]: r for r in scoring.score_documents(documents, apart).collect()}
