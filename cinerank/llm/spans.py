@@ -136,6 +136,7 @@ def remove_repeated_spans(documents: DataFrame, least_words: int = 25) -> DataFr
 
     rows = documents.select(F.struct(*documents.columns).alias("row"))
     # Called nondeterministic, the function isn't run again for a later filter on the text.
-    joined = rows.join(small_side(later), F.col("row.doc_id").cast("long") == F.col("span_doc_id"), "left")
+    # One row holds all repeated runs of a document, so its size has no bound to broadcast it by.
+    joined = rows.join(later, F.col("row.doc_id").cast("long") == F.col("span_doc_id"), "left")
     kept = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns]
     return joined.select("row", cut.asNondeterministic()("row.text", "span_runs").alias("text")).select(*kept)

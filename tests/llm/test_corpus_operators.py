@@ -296,6 +296,12 @@ def test_repeated_spans_go_and_the_first_stays(spark):
     }
 
 
+def test_repeated_runs_are_not_forced_into_a_broadcast(spark):
+    table = spark.createDataFrame([(1, "a b."), (2, "a b.")], "doc_id long, text string")
+    plan = spans.remove_repeated_spans(table)._jdf.queryExecution().logical().toString()
+    assert "Join LeftOuter" in plan and "broadcast" not in plan.lower()
+
+
 @pytest.mark.parametrize("size", [51, 60, 70, 80])
 def test_repeated_passages_inside_other_sentences_go(spark, size):
     """The passage starts and ends within sentences, so only its whole sentences can go."""
