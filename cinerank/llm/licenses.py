@@ -8,7 +8,9 @@ looked up by a hash join with the digests of known licences.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from importlib.resources import files
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,15 @@ KNOWN_LICENSES = {
     ],
 }
 
+# Lines that may stand above a licence's text, besides the title that it comes with.
+_TITLES = {
+    "MIT": ["The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "All rights reserved.", "BSD 2-Clause License\nAll rights reserved."],
+    "BSD-3-Clause": ["BSD 3-Clause License", "All rights reserved.", "BSD 3-Clause License\nAll rights reserved."],
+}
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
 # Spellings that licence texts use for the same word, in lower case; applied in this order.
 _SPELLINGS = {
     "licence": "license",
@@ -98,10 +109,35 @@ def canonical(text: Column) -> Column:
     return _joined(_plain_lines(text))
 
 
-def known_digests(spark: SparkSession, licenses: Mapping[str, list[str]] = KNOWN_LICENSES) -> DataFrame:
-    """``license`` and ``digest`` of every known text, built without any Python on executors."""
-    texts = [F.struct(F.lit(k).alias("license"), F.lit(t).alias("text")) for k, all_ in licenses.items() for t in all_]
-    known = spark.range(1).select(F.inline(F.array(*texts)))
+def whole_texts() -> dict[str, list[str]]:
+    """The licences kept as files, by SPDX identifier, which their names begin with."""
+    found = {}
+    for file in (files("cinerank.llm") / "license_texts").iterdir():
+        name = file.name.removesuffix(".txt").split("_")[0]
+        found.setdefault(name, []).append(file.read_text(encoding="utf-8"))
+    return found
+
+
+def _printings(name: str, text: str) -> list[str]:
+    """A text with and without its title, and without what follows its terms."""
+    title, _, body = text.strip().partition("\n\n")
+    if not body:
+        return [text]
+    # A first paragraph that is a sentence belongs to the licence.
+    if title.rstrip().endswith((".", ":")):
+        title, body = "", text
+    bodies = {body, body.partition(_TERMS_END)[0], "".join(body.partition(_TERMS_END)[:2])}
+    return [f"{t}\n{b}" for b in bodies for t in ("", title, *_TITLES.get(name, []))]
+
+
+def known_digests(spark: SparkSession, licenses: Mapping[str, list[str]] | None = None) -> DataFrame:
+    """``license`` and ``digest`` of every known text, built without any Python on executors.
+
+    ``licenses`` defaults to the known notices and all whole texts."""
+    known = [*(KNOWN_LICENSES if licenses is None else licenses).items()]
+    known += whole_texts().items() if licenses is None else []
+    rows = [(name, printing) for name, texts in known for text in texts for printing in _printings(name, text)]
+    known = spark.createDataFrame(pa.table({"license": [r[0] for r in rows], "text": [r[1] for r in rows]}))
     plain = known.select("license", canonical(F.col("text")).alias("plain")).where("plain != ''")
     return plain.select("license", F.sha2("plain", 256).alias("digest")).distinct()
 

@@ -365,6 +365,16 @@ def test_license_texts_match_in_any_printing(spark):
     assert sorted(map(tuple, got)) == [(1, "MIT", True, 0), (2, "MIT", False, 2)]
 
 
+def test_whole_licenses_match_with_and_without_title(spark):
+    texts = licenses.whole_texts() | {"MIT": [licenses.KNOWN_LICENSES["MIT"][-1]]}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"} <= set(texts)
+    rows = [(name, text) for name, all_ in texts.items() for text in all_]
+    rows += [(name, texts[name][0].strip().partition("\n\n")[2]) for name in ("MIT", "Apache-2.0", "GPL-3.0")]
+    table = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    got = licenses.scan_licenses(table, licenses.known_digests(spark)).where("whole_text").collect()
+    assert {(r["doc_id"], r["license"]) for r in got} == {(i, name) for i, (name, _) in enumerate(rows)}
+
+
 def test_empty_tables_give_no_rows(spark, nothing):
     model = language.learn_languages(nothing)
     assert quality.quality_verdicts(nothing).count() == 0
