@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 # characters that field trimming removes from both ends.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
-# An optional sign followed by ASCII digits and nothing else.
-_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
-# The same, except text whose value is the missing mark -1 (such as -1 or -001).
+# An optional sign followed by ASCII digits and nothing else, except text whose value is the
+# missing mark -1 (such as -1 or -001).
 _USABLE_INTEGER_TEXT = r"\A(?!-0*1\z)[+-]?[0-9]+\z"
 
 
@@ -25,19 +24,14 @@ def trim_controls(col: Column | str) -> Column:
     return F.btrim(_col(col), F.lit(CONTROL_AND_SPACE))
 
 
-def strict_integer(col: Column | str, type_name: str = "bigint") -> Column:
-    """Parse text that is exactly an optional sign and ASCII digits; NULL otherwise.
+def usable_integer(col: Column | str, type_name: str = "bigint") -> Column:
+    """Parse text that is exactly an optional sign and ASCII digits, other than the missing mark -1.
 
-    ``try_cast`` alone accepts padding, decimals and other forms the formats reject, so
-    the text is matched first. Values outside the target type give NULL.
+    NULL if unusable. ``try_cast`` alone accepts padding, decimals and other forms the formats
+    reject, so the text is matched first. Values outside the target type give NULL.
     The text is referenced once (the extract yields empty text, hence NULL, when it does
     not match), so the optimizer never copies the argument expression into branches.
     """
-    return F.regexp_extract(_col(col), _INTEGER_TEXT, 0).try_cast(type_name)
-
-
-def usable_integer(col: Column | str, type_name: str = "bigint") -> Column:
-    """A strict integer other than the missing mark -1; NULL when unusable."""
     return F.regexp_extract(_col(col), _USABLE_INTEGER_TEXT, 0).try_cast(type_name)
 
 

@@ -2,9 +2,12 @@
 
 Each file is a ``<movie_id>:`` header line followed by one ``<customer_id>,<rating>,
 <rating_date>`` line per distinct valid rating, LF endings, so reading the files back
-with the rating-file parser gives exactly the ratings written. A missing date is written
-as empty text; because the parser drops commas at the very end of a line, an empty date
-is followed by one space, which the field trimming removes again.
+with the rating-file parser gives exactly the ratings written. Dates are trimmed first, as the
+parser trims them. A missing date is written as empty text; because the parser drops commas at the
+very end of a line, an empty date is followed by one space, which the field trimming removes again.
+
+Some ratings can't be read back from this layout: -1 stands for a missing id or rating, and a
+date with a comma or a line break isn't one field. They are stored in a table of their own.
 
 The lines are shuffled by movie and sorted so the header leads each file; Spark's
 partitioned writer then emits one ``movie_id=<id>/part-*.txt`` file per movie. A movie's
@@ -14,16 +17,35 @@ in memory as one value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.functions.text import trim_controls
 from cinerank.operators.ratings import valid_ratings
+from cinerank.plans.ingest import RATING_SCHEMA
+from cinerank.plans.storage import SnapshotTable, path_exists
+
+
+def clean_ratings(ratings: DataFrame) -> DataFrame:
+    """The distinct valid ratings with trimmed dates, a missing one as empty text."""
+    date = trim_controls(F.coalesce(F.col("rating_date"), F.lit("")))
+    return valid_ratings(ratings.withColumn("rating_date", date))
+
+
+def _fits_layout() -> Column:
+    numbers = [F.col(name) != -1 for name in ("movie_id", "customer_id", "rating")]
+    # A rating without a movie has no file to go to.
+    return F.coalesce(numbers[0] & numbers[1] & numbers[2] & ~F.col("rating_date").rlike("[,\n]"), F.lit(False))
 
 
 def export_ratings(ratings: DataFrame) -> DataFrame:
-    """The distinct valid ratings to export, with a missing date as empty text."""
-    with_dates = ratings.withColumn("rating_date", F.coalesce(F.col("rating_date"), F.lit("")))
-    return valid_ratings(with_dates)
+    """The clean ratings that rating files can carry."""
+    return clean_ratings(ratings).where(_fits_layout())
+
+
+def left_out_ratings(ratings: DataFrame) -> DataFrame:
+    """The clean ratings that rating files can't carry."""
+    return clean_ratings(ratings).where(~_fits_layout())
 
 
 def rating_file_lines(export: DataFrame) -> DataFrame:
@@ -44,8 +66,19 @@ def rating_file_lines(export: DataFrame) -> DataFrame:
     return headers.unionByName(body)
 
 
+def left_out_table(spark: SparkSession, output_path: str) -> SnapshotTable:
+    """Where an export to ``output_path`` lists the ratings that it left out."""
+    return SnapshotTable(spark, f"{output_path.rstrip('/')}._left_out", RATING_SCHEMA)
+
+
 def write_rating_files(spark: SparkSession, ratings: DataFrame, output_path: str) -> None:
-    """Write one rating file per movie under ``output_path`` (which must not exist)."""
+    """Write one rating file per movie under ``output_path`` (which must not exist).
+
+    Ratings that the files can't carry go to ``left_out_table`` beside it.
+    """
+    if path_exists(spark, output_path):
+        raise FileExistsError(output_path)
+    left_out_table(spark, output_path).commit(left_out_ratings(ratings))
     lines = rating_file_lines(export_ratings(ratings))
     (
         lines.repartition("movie_id")

@@ -4,7 +4,7 @@ Run it with spark-submit::
 
     spark-submit --py-files cinerank.zip cinerank/plans/job.py \\
         --ratings <folder of rating files> --titles <catalogue file or folder> \\
-        --output <report folder> -r 10 -m 3 -u 25 [--rejects <folder>]
+        --output <report folder> -r 10 -m 3 -u 25 [--rejects <folder>] [--resume]
 
 Steps:
 
@@ -106,6 +106,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("-u", "--users", type=int, required=True)
     parser.add_argument("--rejects", default=None, help="folder for reject reports (default: <output>._rejects)")
     parser.add_argument("--pattern", default=None, help="file name pattern of rating files (default: all)")
+    parser.add_argument("--resume", action="store_true", help="replace the partial report of a stopped run")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("dissent-report").getOrCreate()
     run_dissent_report_job(
@@ -118,6 +119,7 @@ def main(argv: list[str] | None = None) -> None:
         args.users,
         args.rejects,
         args.pattern,
+        args.resume,
     )
 
 

@@ -1,10 +1,12 @@
 """Write the report as one headerless text file, publishing it only when complete.
 
-The lines are written to a fresh attempt folder beside the output and moved to the
-output path once Spark's job commit has finished, so the output path only ever holds a
-whole report. A path that exists already is refused, whatever it holds. Only a caller that asks
-to resume may replace a partial report, and only one that carries this job's own marker of a
-report in progress; it is moved aside and kept.
+The lines are written to a fresh attempt folder beside the output. Once Spark's job commit has
+finished, the output folder is made with a marker of a report in progress, the files move in, and
+the marker goes last. So a folder without the marker holds a whole report, also where a move
+copies, as on object stores.
+
+A path that exists already is refused, whatever it holds. Only a caller that asks to resume may
+replace a report that still carries the marker; it is moved aside and kept.
 """
 
 from __future__ import annotations
@@ -14,7 +16,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.plans.storage import is_committed, make_dirs, path_exists, rename
+from cinerank.plans.storage import (
+    SUCCESS_MARKER,
+    child_names,
+    create_file,
+    delete_own,
+    path_exists,
+    rename,
+)
 
 IN_PROGRESS_MARKER = "_report_in_progress"
 
@@ -28,21 +37,21 @@ def check_output_free(spark: SparkSession, output_path: str, resume: bool = Fals
 
     With ``resume``, a partial report that a stopped run marked as in progress is no obstacle.
     """
-    if not path_exists(spark, output_path):
-        return
-    marked = path_exists(spark, f"{output_path.rstrip('/')}/{IN_PROGRESS_MARKER}")
-    if not (resume and marked) or is_committed(spark, output_path):
+    marker = f"{output_path.rstrip('/')}/{IN_PROGRESS_MARKER}"
+    if path_exists(spark, output_path) and not (resume and path_exists(spark, marker)):
         raise OutputExistsError(f"output path exists already: {output_path}")
 
 
 def _publish(spark: SparkSession, attempt: str, output_path: str, resume: bool) -> None:
     check_output_free(spark, output_path, resume)
-    parent = output_path.rstrip("/").rsplit("/", 1)[0]
-    if parent and not path_exists(spark, parent):
-        make_dirs(spark, parent)
     if path_exists(spark, output_path):
         rename(spark, output_path, f"{output_path}._partial-{uuid.uuid4().hex}")
-    rename(spark, attempt, output_path)
+    marker = f"{output_path}/{IN_PROGRESS_MARKER}"
+    if not create_file(spark, marker):
+        raise OutputExistsError(f"another run is writing to {output_path}")
+    for name in sorted(child_names(spark, attempt), key=lambda name: name == SUCCESS_MARKER):
+        rename(spark, f"{attempt}/{name}", f"{output_path}/{name}")
+    delete_own(spark, marker)
 
 
 def write_report_lines(

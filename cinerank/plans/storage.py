@@ -45,11 +45,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark output folder holds the job-commit marker."""
-    return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
-
-
 def child_names(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):
@@ -57,9 +52,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
+def create_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file and its folders; False if it is there already."""
     fs, hpath = _fs_path(spark, path)
-    fs.mkdirs(hpath)
+    return bool(fs.createNewFile(hpath))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -137,4 +137,8 @@ def test_staged_delivery_matches_direct_parsing(spark, scratch):
     same(delivery.ratings(), rp.parse_rating_files(files))
     same(delivery.bad_customer_rows(), rp.bad_customer_lines(rp.rating_lines(files)))
     same(delivery.rejected_files(), rp.rejected_rating_files(files))
-    same(delivery.lines.select("file_path", "line_no", "movie_id", "line"), rp.rating_lines(files))
+    places = ("file_path", "line_no", "movie_id")
+    same(delivery.lines.select(*places), rp.rating_lines(files).select(*places))
+    # Only reported lines keep their text.
+    with_text = delivery.lines.where("line IS NOT NULL").select(*places, "line")
+    same(with_text, rp.bad_customer_lines(rp.rating_lines(files)))

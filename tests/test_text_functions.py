@@ -2,33 +2,25 @@
 
 from pyspark.sql import functions as F
 
-from cinerank.functions.text import strict_integer, strip_trailing_commas, trim_controls, usable_integer
+from cinerank.functions.text import strip_trailing_commas, trim_controls, usable_integer
 
 
-def test_strict_and_usable_integers(spark):
+def test_usable_integers(spark):
     texts = ["5", "+5", "007", "-1", "-001", "-2", " 5", "5 ", "5\r", "1.5", "", "u123",
              "９", "99999999999", "2147483648", "+-1", "-0"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {
-        r.t: (r.big, r.small, r.usable)
+        r.t: (r.big, r.small)
         for r in df.select(
-            "t",
-            strict_integer("t", "bigint").alias("big"),
-            strict_integer("t", "int").alias("small"),
-            usable_integer("t", "bigint").alias("usable"),
+            "t", usable_integer("t", "bigint").alias("big"), usable_integer("t", "int").alias("small")
         ).collect()
     }
-    assert got["5"] == (5, 5, 5)
-    assert got["+5"] == (5, 5, 5)
-    assert got["007"] == (7, 7, 7)
-    assert got["-1"] == (-1, -1, None)
-    assert got["-001"] == (-1, -1, None)
-    assert got["-2"] == (-2, -2, -2)
-    assert got["-0"] == (0, 0, 0)
-    for bad in [" 5", "5 ", "5\r", "1.5", "", "u123", "９", "+-1"]:
-        assert got[bad] == (None, None, None), bad
-    assert got["99999999999"] == (99999999999, None, 99999999999)
-    assert got["2147483648"] == (2147483648, None, 2147483648)
+    for text, value in {"5": 5, "+5": 5, "007": 7, "-2": -2, "-0": 0}.items():
+        assert got[text] == (value, value)
+    for bad in ["-1", "-001", " 5", "5 ", "5\r", "1.5", "", "u123", "９", "+-1"]:
+        assert got[bad] == (None, None), bad
+    assert got["99999999999"] == (99999999999, None)
+    assert got["2147483648"] == (2147483648, None)
 
 
 def test_trim_controls_and_trailing_commas(spark):

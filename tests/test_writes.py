@@ -10,7 +10,8 @@ import os
 import pytest
 
 from cinerank.operators.ratings import valid_ratings
-from cinerank.plans.export import export_ratings, exported_line_counts, write_rating_files
+from cinerank.plans import sink, storage
+from cinerank.plans.export import export_ratings, exported_line_counts, left_out_table, write_rating_files
 from cinerank.plans.ingest import (
     CATALOGUE_SCHEMA,
     RATING_SCHEMA,
@@ -59,6 +60,18 @@ def test_export_round_trip_is_lossless(spark, scratch):
         write_rating_files(spark, stored, out)
 
 
+def test_export_lists_what_rating_files_cannot_carry(spark, scratch):
+    fits = [(5, 1, 4, "2005-01-01"), (5, 1, 4, " 2005-01-01\t"), (5, 2, 4, None), (5, 2, 4, " "), (5, 3, -2, "a b")]
+    apart = [(-1, 1, 4, "d"), (5, -1, 4, "d"), (5, 1, -1, "d"), (5, 1, 4, "1 May, 2005"), (6, 1, 4, "a\nb")]
+    stored = spark.createDataFrame([*fits, *apart, (5, None, 4, "d")], RATING_SCHEMA)
+    out = f"{scratch}/export"
+    write_rating_files(spark, stored, out)
+    assert [tuple(r) for r in exported_line_counts(spark, out).collect()] == [(5, 3)]
+    back = rp.parse_rating_files(landing.read_rating_files(spark, out))
+    assert sorted(map(tuple, back.collect())) == [(5, 1, 4, "2005-01-01"), (5, 2, 4, ""), (5, 3, -2, "a b")]
+    assert sorted(map(tuple, left_out_table(spark, out).read().collect())) == sorted(apart)
+
+
 def test_report_sink_one_file_ordered_and_refuses_existing(spark, scratch):
     lines = spark.createDataFrame([(3, "3,C, with comma,-1,d"), (1, "1,A,2000,d"), (2, '2,"B",1999,')],
                                   "customer_id bigint, line string")
@@ -105,20 +118,47 @@ def test_job_from_files_to_one_report_file(spark, scratch):
         run_dissent_report_job(spark, ratings_dir, titles_dir, out, 3, 2, 2)
 
 
-def test_job_replaces_partial_output_of_a_stopped_run(spark, scratch):
+def _stop_at_move(monkeypatch, number: int) -> None:
+    """Make the publishing of a report stop before its move of this number, as a lost process would."""
+    moves = []
+
+    def rename(*paths) -> None:
+        moves.append(paths)
+        if len(moves) == number:
+            raise ConnectionError("stopped")
+        storage.rename(*paths)
+
+    monkeypatch.setattr(sink, "rename", rename)
+
+
+@pytest.mark.parametrize("moves_done", [0, 1])
+def test_job_replaces_partial_output_of_a_stopped_run(spark, scratch, monkeypatch, moves_done):
     ratings_dir, titles_dir = _stage_job_inputs(scratch)
     out = f"{scratch}/out"
-    # Made-up leftovers of a stopped run: a part file and no commit marker.
-    _write_text(out, "part-00000.txt", "999,partial,2000,2005-01-01\n")
-    with pytest.raises(OutputExistsError):  # nothing says that this job wrote it
-        run_dissent_report_job(spark, ratings_dir, titles_dir, out, 3, 2, 2, resume=True)
-    _write_text(out, IN_PROGRESS_MARKER, "")
+
+    def run(resume: bool) -> None:
+        run_dissent_report_job(spark, ratings_dir, titles_dir, out, 3, 2, 2, resume=resume)
+
+    with monkeypatch.context() as patched:
+        _stop_at_move(patched, moves_done + 1)
+        with pytest.raises(ConnectionError):
+            run(resume=False)
+    assert os.path.exists(f"{out}/{IN_PROGRESS_MARKER}")
     with pytest.raises(OutputExistsError):
-        run_dissent_report_job(spark, ratings_dir, titles_dir, out, 3, 2, 2)
-    run_dissent_report_job(spark, ratings_dir, titles_dir, out, 3, 2, 2, resume=True)
+        run(resume=False)
+    run(resume=True)
     got = sorted(r.line for r in read_lines(spark, out).collect())
     assert got == ["1,Three,1999,2005-03-01", "2,One, the first,2000,2005-01-01"]
-    assert os.path.exists(f"{out}/_SUCCESS")
+    assert os.path.exists(f"{out}/_SUCCESS") and not os.path.exists(f"{out}/{IN_PROGRESS_MARKER}")
+    with pytest.raises(OutputExistsError):  # it is finished now
+        run(resume=True)
+
+
+def test_resuming_never_replaces_unmarked_output(spark, scratch):
+    lines = spark.createDataFrame([(1, "1,A,2000,d")], "customer_id bigint, line string")
+    _write_text(f"{scratch}/out", "part-00000.txt", "someone else's\n")
+    with pytest.raises(OutputExistsError):
+        write_report_lines(spark, lines, f"{scratch}/out", resume=True)
 
 
 @pytest.mark.parametrize("bucketed", [True, False])
