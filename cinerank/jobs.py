@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators import deliveries, joins, ranking, ratings, titles
+from cinerank.plans import history
 from cinerank.plans import report as report_plan
 from cinerank.plans.export import exported_line_counts, write_rating_files
 from cinerank.plans.ingest import (
@@ -269,6 +270,17 @@ def rating_files_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exported_line_counts(spark, output)
 
 
+def dissent_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dissenter report after each day on which rating files landed."""
+    return history.dissent_report_history(
+        spark,
+        tables.movie_ratings(spark, tables_dir),
+        tables.rating_files(spark, tables_dir),
+        _titles(spark, tables_dir),
+        REPORT_PARAMS,
+    )
+
+
 def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the report lines as one text part file and read the lines back."""
     output = f"{shared_work_folder(spark, 'report-sink')}/report"

@@ -7,7 +7,8 @@ stopped one. The tables here build on that:
 * ``SnapshotTable``: each commit writes the full table to a new numbered folder;
   readers take the newest committed folder. Replacing a table is one commit.
 * ``AppendTable``: each commit adds a numbered batch folder; readers take the union of
-  the committed batches. Adding rows never rewrites what is stored.
+  the committed batches. Adding rows never rewrites what is stored. A commit can also take the
+  place of whole buckets of earlier batches.
 
 Entries are Hive-style partition folders ``batch=<number>-<attempt>`` (and, for a
 bucketed table, ``<bucket>=<n>`` below them), so a reader loads the root as one
@@ -32,6 +33,9 @@ SUCCESS_MARKER = "_SUCCESS"
 # once and let partition pruning keep the committed entries.
 BATCH_COLUMN = "batch"
 _VERSION_PREFIX = f"{BATCH_COLUMN}="
+# Notes of replaced buckets, in a folder that table scans skip.
+_REPLACED = "_replaced"
+_REPLACED_SCHEMA = f"{BATCH_COLUMN} string, buckets array<int>"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -274,9 +278,48 @@ class AppendTable(_NumberedFolders):
     def read(self) -> DataFrame:
         return self._read(self.committed_folders())
 
-    def read_buckets(self, values: list[int]) -> DataFrame:
-        """The rows whose bucket is one of ``values``, reading only those folders."""
-        return self._read_buckets(self.committed_folders(), values)
+    def read_buckets(self, values: list[int], folders: list[str] | None = None) -> DataFrame:
+        """The rows whose bucket is one of ``values``, reading only those folders.
+
+        ``folders`` are the batches to read, by default all that are committed.
+        """
+        return self._read_buckets(self.committed_folders() if folders is None else folders, values)
+
+    def replace_buckets(self, df: DataFrame, values: list[int], folders: list[str]) -> str:
+        """Put ``df`` in the place of all rows that these batches hold in these buckets.
+
+        The note of what is replaced is written first and counts only once the new batch is
+        committed, so readers see the old rows or the new ones. Batches that others add meanwhile
+        stay. Two replacements of the same buckets must not run at once.
+        """
+        key = f"r{uuid.uuid4().hex}"
+        names = [folder.rsplit("/", 1)[1][len(_VERSION_PREFIX) :] for folder in folders]
+        notes = self.spark.createDataFrame([(name, values) for name in names], _REPLACED_SCHEMA)
+        notes.coalesce(1).write.parquet(f"{self.root}/{_REPLACED}/{key}")
+        return self._write(df, self.next_number(), f"{key}-")
+
+    def _replaced(self) -> dict[frozenset[int], list[str]]:
+        """Sets of buckets, with the batches in which a later one replaced them."""
+        notes = [
+            f"{self.root}/{_REPLACED}/{key}"
+            for key in child_names(self.spark, f"{self.root}/{_REPLACED}")
+            if self.written_once(key)
+        ]
+        gone: dict[str, set[int]] = {}
+        for row in self.spark.read.schema(_REPLACED_SCHEMA).parquet(*notes).collect() if notes else []:
+            gone.setdefault(row[BATCH_COLUMN], set()).update(row["buckets"])
+        found: dict[frozenset[int], list[str]] = {}
+        for name, buckets in gone.items():
+            found.setdefault(frozenset(buckets), []).append(name)
+        return found
+
+    def _scan(self, folders: list[str]) -> DataFrame | None:
+        scanned = super()._scan(folders)
+        if scanned is not None and self.buckets is not None:
+            for buckets, names in self._replaced().items():
+                gone = F.col(BATCH_COLUMN).isin(names) & F.col(self.buckets.name).isin(sorted(buckets))
+                scanned = scanned.where(~gone)
+        return scanned
 
     def append(self, df: DataFrame, number: int | None = None) -> str:
         return self._write(df, self.next_number()) if number is None else self.write_number(df, number)
