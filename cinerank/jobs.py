@@ -22,6 +22,14 @@ from cinerank.plans.ingest import (
     ingest_rating_files,
     ingest_title_lines,
 )
+from cinerank.plans.merge import new_ratings
+from cinerank.plans.predictions import (
+    RatingModel,
+    learn_ratings,
+    predict_ratings,
+    prediction_errors,
+    usable_ratings,
+)
 from cinerank.plans.sink import read_lines, write_report_lines
 from cinerank.plans.storage import SnapshotTable, shared_work_folder
 from cinerank.sources import rating_files as rating_parser
@@ -281,6 +289,23 @@ def dissent_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of newly landed ratings by a model of the stored ones.
+
+    The shared work folder keeps the model and, in ``errors``, how close the predictions come.
+    """
+    root = shared_work_folder(spark, "rating-predictions")
+    stored = tables.movie_ratings(spark, tables_dir)
+    learn_ratings(stored).save(f"{root}/model")
+    landed = rating_parser.parse_rating_files(tables.rating_files(spark, tables_dir))
+    landed.write.parquet(f"{root}/landed")
+    new = usable_ratings(new_ratings(stored, spark.read.parquet(f"{root}/landed")))
+    predict_ratings(new, RatingModel.load(spark, f"{root}/model")).write.parquet(f"{root}/predictions")
+    predicted = spark.read.parquet(f"{root}/predictions")
+    prediction_errors(predicted).write.parquet(f"{root}/errors")
+    return predicted.drop("movie_mean")
+
+
 def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the report lines as one text part file and read the lines back."""
     output = f"{shared_work_folder(spark, 'report-sink')}/report"
