@@ -13,12 +13,14 @@ from cinerank.llm import (
     licenses,
     mixing,
     nearest,
+    negatives,
     ngram_join,
     packing,
     quality,
     scoring,
     spans,
     urls,
+    whitening,
 )
 
 URL_RULES = [
@@ -98,3 +100,21 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a known licence notice or text."""
     return licenses.scan_licenses(_table(spark, tables_dir, "documents"), licenses.known_digests(spark))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the first four principal components, scaled to a variance of one."""
+    vectors = _table(spark, tables_dir, "embeddings").select(
+        "vec_id", nearest.floored(F.col("embedding"), 256).alias("vector")
+    )
+    # A deviation beyond 64 bits is null.
+    return whitening.whitened_rows(vectors).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, with every seventh label moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, tables_dir, "embeddings").select(
+        "vec_id", moved.alias("label"), nearest.floored(F.col("embedding"), 256).alias("vector")
+    )
+    return negatives.mine_negatives(vectors, F.col("vec_id") % 50 == 0)
