@@ -19,6 +19,7 @@ from cinerank.llm import (
     quality,
     scoring,
     spans,
+    toxicity,
     urls,
     whitening,
 )
@@ -118,3 +119,12 @@ def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", moved.alias("label"), nearest.floored(F.col("embedding"), 256).alias("vector")
     )
     return negatives.mine_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity scores of every document, learned from two thirds of the labels."""
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = toxicity.learn_toxicity(documents, labels.where(~language.held_out(F.col("doc_id"), 3, 1)))
+    apart = language.held_out(F.col("doc_id"), 3, 1).alias("held_out")
+    scored = toxicity.score_toxicity(documents.select("doc_id", apart, "text"), model).drop("text")
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int"))
