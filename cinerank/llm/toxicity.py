@@ -138,9 +138,9 @@ def _training_rows(slots: np.ndarray, training: Training):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         swapped = _swapper(training.identities)
 
-        def features(text: str | None) -> np.ndarray:
+        def features(text: str | None) -> bytes:
             found = text_features(text)
-            return found[wanted[(found % np.uint64(_SLOTS)).astype(np.int64)]].view(np.int64)
+            return found[wanted[(found % np.uint64(_SLOTS)).astype(np.int64)]].tobytes()
 
         for batch in batches:
             texts = batch.column(0).to_pylist()
@@ -148,8 +148,8 @@ def _training_rows(slots: np.ndarray, training: Training):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(1),
-                    pa.array([features(text) for text in texts], pa.list_(pa.int64())),
-                    pa.array([None if other is None else features(other) for other in others], pa.list_(pa.int64())),
+                    pa.array([features(text) for text in texts], pa.binary()),
+                    pa.array([None if other is None else features(other) for other in others], pa.binary()),
                 ],
                 names=["toxic", "features", "swapped"],
             )
@@ -161,7 +161,7 @@ class _Sparse:
     """Rows of features as places in a vocabulary; features outside it are left out."""
 
     def __init__(self, rows: list[np.ndarray], vocabulary: np.ndarray):
-        every = np.concatenate([np.empty(0, np.int64), *rows]).view(np.uint64)
+        every = np.concatenate([np.empty(0, np.uint64), *rows])
         places = np.searchsorted(vocabulary, every)
         known = np.append(vocabulary, np.uint64(0))[places] == every
         known &= places < len(vocabulary)
@@ -215,17 +215,16 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
     counts = counts[counts["slot"] >= 0].sort_values("slot")
     slots = counts["slot"].to_numpy()[_strongest(counts["clean"].to_numpy(), counts["toxic"].to_numpy(), totals, training)]
-    rows = labelled.mapInArrow(_training_rows(slots, training), "toxic int, features array<long>, swapped array<long>").toPandas()
+    rows = labelled.mapInArrow(_training_rows(slots, training), "toxic int, features binary, swapped binary").toPandas()
 
     # Several features can share a slot; each has to show the evidence on its own.
-    toxic, held = rows["toxic"].to_numpy(), [np.array(row, np.int64) for row in rows["features"]]
-    every = np.concatenate(held).view(np.uint64)
-    features, place = np.unique(every, return_inverse=True)
+    toxic, held = rows["toxic"].to_numpy(), [np.frombuffer(row, np.uint64) for row in rows["features"]]
+    features, place = np.unique(np.concatenate(held), return_inverse=True)
     with_it = np.bincount(place, np.repeat(toxic, [len(row) for row in held]), len(features))
     clean = np.bincount(place, minlength=len(features)) - with_it
     vocabulary = np.sort(features[_strongest(clean, with_it, totals, training)])
     named = np.flatnonzero(rows["swapped"].notna())
-    swapped = _Sparse([np.array(row, np.int64) for row in rows["swapped"].iloc[named]], vocabulary)
+    swapped = _Sparse([np.frombuffer(row, np.uint64) for row in rows["swapped"].iloc[named]], vocabulary)
     weights, bias = fit_weights(_Sparse(held, vocabulary), toxic, named, swapped, training)
     return ToxicityModel(vocabulary, weights, bias)
 
