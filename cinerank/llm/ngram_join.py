@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cinerank.llm.components import components
 from cinerank.llm.hashing import mix, shingle_set
-from cinerank.llm.work import small_side, stored
+from cinerank.llm.work import small_side, stored, work_tables_dropped
 
 # Each size class reaches this many times its smallest size.
 _CLASS_WIDTH = 1.3
@@ -310,15 +310,19 @@ def similarity_components(
     postings = single.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     shared = stored(
         postings.groupBy("key")
-        .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-        .where("pivot < last").select("key", "pivot"),
+        .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
+        .where("pivot < last"),
         "ngram-shared-keys",
     )
-    met = stored(
-        postings.join(small_side(shared), "key").groupBy("pivot", "doc_id")
-        .agg(F.max("n_shingles").alias("n_shingles")),
+    # The two holders of a key are its smallest and its largest id. Only other keys are looked up again.
+    crowded = stored(shared.where("holders > 2").select("key", "pivot"), "ngram-crowded-keys")
+    pairs = shared.where("holders = 2").select("pivot", F.explode(F.array("pivot", "last")).alias("doc_id"))
+    together = stored(
+        postings.join(small_side(crowded), "key").select("pivot", "doc_id").unionByName(pairs).distinct(),
         "ngram-groups",
     )
+    sizes = single.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    met = together.join(sizes, "doc_id")
     blocks = stored(_blocks(met), "ngram-blocks")
     members = stored(
         named.select("doc_id", "n_shingles", "sketch").join(small_side(blocks), "doc_id")
@@ -346,9 +350,10 @@ def keep_one_per_group(documents: DataFrame, similarity: Similarity = Similarity
 
     All columns pass through. Rows with a null ``doc_id`` or without words stay.
     """
-    grouped = similarity_components(documents, similarity)
-    surplus = stored(
-        grouped.where("component_id < doc_id").select("doc_id").distinct(), "ngram-surplus"
-    ).withColumnRenamed("doc_id", "surplus_id")
-    match = documents["doc_id"].cast("long") == F.col("surplus_id")
-    return documents.join(small_side(surplus), match, "left_anti")
+    with work_tables_dropped(documents.sparkSession, keep="ngram-surplus"):
+        grouped = similarity_components(documents, similarity)
+        surplus = stored(grouped.where("component_id < doc_id").select("doc_id").distinct(), "ngram-surplus")
+    # The caller's columns stay in one struct, so that none of them can share the name of the ids.
+    rows = documents.select(F.struct("*").alias("row"))
+    match = F.col("row.doc_id").cast("long") == surplus["doc_id"]
+    return rows.join(small_side(surplus), match, "left_anti").select("row.*")

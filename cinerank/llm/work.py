@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.plans.storage import shared_work_folder
+from cinerank.plans.storage import delete_own, shared_work_folder
 
 # At about 130 bytes a row in the hash table, a broadcast side stays under 260 MB.
 BROADCAST_ROWS = 2_000_000
+# The folders written since the innermost ``work_tables_dropped`` began, if there is one.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -19,17 +25,32 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = shared_work_folder(spark, label)
+    if _written.get() is not None:
+        _written.get().append(folder)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def work_tables_dropped(spark: SparkSession, keep: str) -> Iterator[None]:
+    """Remove the tables that ``stored`` writes inside, except those labelled ``keep``.
+
+    For work whose result is one of these tables, so that the others are of no more use.
+    """
+    folders: list[str] = []
+    token = _written.set(folders)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for folder in folders:
+            if not folder.rsplit("/", 1)[1].startswith(f"{keep}-"):
+                delete_own(spark, folder)
+
+
 def small_side(df: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast when its row count allows it.
 
     Larger tables come back unmarked, so Spark plans a shuffle join with the same result.
     """
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
-def parallelism(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
