@@ -278,6 +278,23 @@ def _blocks(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _meetings(postings: DataFrame) -> DataFrame:
+    """``pivot`` and ``doc_id``: who shares a key with others, by the smallest id that holds it."""
+    shared = stored(
+        postings.groupBy("key")
+        .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
+        .where("pivot < last"),
+        "ngram-shared-keys",
+    )
+    # The two holders of a key are its smallest and its largest id. Only other keys are looked up again.
+    crowded = stored(shared.where("holders > 2").select("key", "pivot"), "ngram-crowded-keys")
+    pairs = shared.where("holders = 2").select("pivot", F.explode(F.array("pivot", "last")).alias("doc_id"))
+    return stored(
+        postings.join(small_side(crowded), "key").select("pivot", "doc_id").unionByName(pairs).distinct(),
+        "ngram-groups",
+    )
+
+
 def similarity_components(
     documents: DataFrame, similarity: Similarity = Similarity()
 ) -> DataFrame:
@@ -291,36 +308,29 @@ def similarity_components(
     ``doc_id`` keeps its size and gets a null ``component_id``. An empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(
-        texts.mapInArrow(
-            _signatures(similarity),
-            "doc_id long, n_shingles long, digest_a long, digest_b long, sketch binary, keys array<long>",
-        ),
-        "ngram-signatures",
-    )
-    named = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     digest = ["n_shingles", "digest_a", "digest_b"]
-    first = named.groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
-    copies = stored(
-        named.select("doc_id", *digest).join(first, digest).where("doc_id > first_id")
-        .select("doc_id", "first_id", *digest).distinct(),
-        "ngram-copies",
-    )
+    # The keys take most of the space, and nothing needs them once it is known who meets.
+    with work_tables_dropped(documents.sparkSession, "ngram-sketches", "ngram-copies", "ngram-groups"):
+        signed = stored(
+            texts.mapInArrow(
+                _signatures(similarity),
+                "doc_id long, n_shingles long, digest_a long, digest_b long, sketch binary, keys array<long>",
+            ),
+            "ngram-signatures",
+        )
+        sketches = stored(signed.drop("keys"), "ngram-sketches")
+        named = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+        first = named.groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
+        copies = stored(
+            named.select("doc_id", *digest).join(first, digest).where("doc_id > first_id")
+            .select("doc_id", "first_id", *digest).distinct(),
+            "ngram-copies",
+        )
+        single = signed.where("doc_id IS NOT NULL AND n_shingles > 0").join(
+            small_side(copies), ["doc_id", *digest], "left_anti"
+        )
+        together = _meetings(single.select("doc_id", F.explode("keys").alias("key")))
     single = named.join(small_side(copies), ["doc_id", *digest], "left_anti")
-    postings = single.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
-    shared = stored(
-        postings.groupBy("key")
-        .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
-        .where("pivot < last"),
-        "ngram-shared-keys",
-    )
-    # The two holders of a key are its smallest and its largest id. Only other keys are looked up again.
-    crowded = stored(shared.where("holders > 2").select("key", "pivot"), "ngram-crowded-keys")
-    pairs = shared.where("holders = 2").select("pivot", F.explode(F.array("pivot", "last")).alias("doc_id"))
-    together = stored(
-        postings.join(small_side(crowded), "key").select("pivot", "doc_id").unionByName(pairs).distinct(),
-        "ngram-groups",
-    )
     sizes = single.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     met = together.join(sizes, "doc_id")
     blocks = stored(_blocks(met), "ngram-blocks")
@@ -339,7 +349,7 @@ def similarity_components(
     copied = copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     found = components(links.unionByName(copied))
     return (
-        signed.select("doc_id", "n_shingles")
+        sketches.select("doc_id", "n_shingles")
         .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
@@ -350,7 +360,7 @@ def keep_one_per_group(documents: DataFrame, similarity: Similarity = Similarity
 
     All columns pass through. Rows with a null ``doc_id`` or without words stay.
     """
-    with work_tables_dropped(documents.sparkSession, keep="ngram-surplus"):
+    with work_tables_dropped(documents.sparkSession, "ngram-surplus"):
         grouped = similarity_components(documents, similarity)
         surplus = stored(grouped.where("component_id < doc_id").select("doc_id").distinct(), "ngram-surplus")
     # The caller's columns stay in one struct, so that none of them can share the name of the ids.

@@ -4,9 +4,10 @@ Each word is predicted from the two words before it, from the one before it, and
 frequency. The three estimates are mixed. The mixture weights depend on how often the context was
 seen, and expectation-maximisation learns them on texts held out from the estimates.
 
-All counts are exact and grow with the corpus. Texts are gathered into blocks, and each block asks
-once for the counts of its distinct words, pairs and triples. The requests are answered by ranges
-of the n-grams' hashes, so neither a table of n-grams nor a frequent one has to fit into a task.
+The counts grow with the corpus. Texts are gathered into blocks, and each block asks once for the
+counts of its distinct words, pairs and triples. The requests are answered by ranges of the n-grams'
+hashes, so neither a table of n-grams nor a frequent one has to fit into a task. Hashes of pairs and
+triples are as long as the corpus needs: one n-gram in 100,000 shares its count with another one.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from cinerank.llm.work import stored
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _END = np.uint64(0x5BD1E995)  # stands for the end of a text, which is a token too
 _START = np.uint64(0x1B873593)  # stands before the end of the text before
-_BLOCK = 1 << 19  # tokens after which a block of texts is closed
+_BLOCK = 1 << 20  # tokens after which a block of texts is closed
+_SPARE_BITS = 17  # of the hashes of pairs and triples, beyond those that number them all
 _RANGE = 1 << 21  # n-grams of all requests that one range of hashes should hold
 _KEPT, _APART, _SCORED = 0, 1, 2
 
@@ -57,7 +59,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal made
         ids, tokens = zip(*held.pop(key))
         sizes.pop(key)
-        words, numbers = np.unique(np.concatenate(tokens), return_inverse=True)
+        words, numbers, n = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+        # Frequent words get small numbers, which take less space.
+        by_count = np.argsort(-n, kind="stable")
+        words, numbers = words[by_count], np.argsort(by_count)[numbers]
         made += 1
         columns = {
             "block": pa.array([(TaskContext.get().partitionId() << 32) + made], pa.int64()),
@@ -82,10 +87,23 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block(key)
 
 
-def _grams(words: bytes, numbers: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every token's word, pair and triple one after the other, and the texts' first tokens.
+@dataclass(frozen=True)
+class Hashing:
+    """``bits`` of the hashes of pairs and triples, and ``splits``: how often the hashes are halved
+    into ranges."""
+
+    bits: int
+    splits: int
+
+    @classmethod
+    def of(cls, tokens: int) -> Hashing:
+        return cls(min(63, (2 * tokens).bit_length() + _SPARE_BITS), max(1, (3 * tokens // _RANGE).bit_length()))
+
+
+def _grams(words: bytes, numbers: bytes, sizes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every token's word; every token's pair, then every token's triple; the texts' first tokens.
 
-    The two lowest bits tell the three kinds apart.
+    The lowest bit tells pairs from triples.
     """
     tokens = _from_planes(words)[_from_planes(numbers)]
     firsts = np.cumsum(sizes) - sizes
@@ -95,22 +113,30 @@ def _grams(words: bytes, numbers: bytes, sizes: np.ndarray) -> tuple[np.ndarray,
     earlier[firsts] = _START
     pairs = mix(before * _FACTOR + tokens)
     triples = mix(mix(earlier * _FACTOR + before) * _FACTOR + tokens)
-    kinds = [(g & ~np.uint64(3)) | np.uint64(k) for k, g in enumerate((tokens, pairs, triples))]
-    return np.concatenate(kinds), firsts
+    unused, one = np.uint64(64 - bits), np.uint64(1)
+    return tokens, np.concatenate(((pairs >> unused) << one, (triples >> unused) << one | one)), firsts
 
 
-def _requests(bits: int):
-    """Each block's distinct n-grams, with their counts in it, by range of their hashes."""
+def _requests(hashing: Hashing):
+    """Each block's distinct n-grams, with their counts in it, by range of their hashes.
+
+    The ranges of words come before those of pairs and triples.
+    """
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+        inner = np.arange(1, 1 << hashing.splits, dtype=np.uint64)
         for batch in batches:
             for block, role, words, numbers, sizes in zip(*batch.columns):
-                grams, n = np.unique(_grams(words.as_py(), numbers.as_py(), np.array(sizes.as_py()))[0], return_counts=True)
-                cuts = np.concatenate(([0], np.searchsorted(grams, edges), [len(grams)]))
-                found = np.flatnonzero(np.diff(cuts))
-                steps = [np.diff(grams[cuts[r] : cuts[r + 1]], prepend=np.uint64(0)) for r in found]
-                counts = [n[cuts[r] : cuts[r + 1]] for r in found]
+                tokens, others, _ = _grams(words.as_py(), numbers.as_py(), np.array(sizes.as_py()), hashing.bits)
+                found, steps, counts = [], [], []
+                for first, width, values in ((0, 64, tokens), (1 << hashing.splits, hashing.bits + 1, others)):
+                    grams, n = np.unique(values, return_counts=True)
+                    edges = inner << np.uint64(width - hashing.splits)
+                    cuts = np.concatenate(([0], np.searchsorted(grams, edges), [len(grams)]))
+                    used = np.flatnonzero(np.diff(cuts))
+                    found += (first + used).tolist()
+                    steps += [np.diff(grams[cuts[r] : cuts[r + 1]], prepend=np.uint64(0)) for r in used]
+                    counts += [n[cuts[r] : cuts[r + 1]] for r in used]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(found, pa.int64()),
@@ -125,35 +151,39 @@ def _requests(bits: int):
     return request
 
 
-def _answers(requests: pa.Table) -> pa.Table:
+def _answers(hashing: Hashing):
     """The corpus counts of the n-grams that each block asked for, in the same order.
 
     Blocks held apart also get the counts without texts like them. ``tokens`` and ``vocabulary``
     are totals of the range, given once.
     """
-    blocks, roles = requests["block"].to_pylist(), requests["role"].to_pylist()
-    asked = [np.cumsum(_from_planes(g.as_py()), dtype=np.uint64) for g in requests["grams"]]
-    cuts = np.cumsum([0, *map(len, asked)])
-    grams, at = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.zeros((2, len(grams)), dtype=np.uint64)
-    for i, counts in enumerate(requests["counts"]):
-        if roles[i] != _SCORED:
-            # The n-grams of one request are distinct.
-            totals[roles[i], at[cuts[i] : cuts[i + 1]]] += _from_planes(counts.as_py())
-    kept, total = totals[_KEPT], totals.sum(axis=0)
-    single = total[(grams & np.uint64(3)) == 0]
-    places = [at[cuts[i] : cuts[i + 1]] for i in range(len(blocks))]
-    none = [0] * (len(blocks) - 1)
-    return pa.table(
-        {
-            "block": pa.array(blocks, pa.int64()),
-            "range": requests["range"],
-            "total": pa.array([_planes(total[p]) for p in places], pa.binary()),
-            "kept": pa.array([_planes(kept[p]) if r == _APART else None for p, r in zip(places, roles)], pa.binary()),
-            "tokens": pa.array([int(single.sum()), *none], pa.int64()),
-            "vocabulary": pa.array([int((single > 0).sum()), *none], pa.int64()),
-        }
-    )
+
+    def answer(requests: pa.Table) -> pa.Table:
+        blocks, roles = requests["block"].to_pylist(), requests["role"].to_pylist()
+        asked = [np.cumsum(_from_planes(g.as_py()), dtype=np.uint64) for g in requests["grams"]]
+        cuts = np.cumsum([0, *map(len, asked)])
+        grams, at = np.unique(np.concatenate(asked), return_inverse=True)
+        totals = np.zeros((2, len(grams)), dtype=np.uint64)
+        for i, counts in enumerate(requests["counts"]):
+            if roles[i] != _SCORED:
+                # The n-grams of one request are distinct.
+                totals[roles[i], at[cuts[i] : cuts[i + 1]]] += _from_planes(counts.as_py())
+        kept, total = totals[_KEPT], totals.sum(axis=0)
+        single = total if requests["range"][0].as_py() < 1 << hashing.splits else total[:0]
+        places = [at[cuts[i] : cuts[i + 1]] for i in range(len(blocks))]
+        none = [0] * (len(blocks) - 1)
+        return pa.table(
+            {
+                "block": pa.array(blocks, pa.int64()),
+                "range": requests["range"],
+                "total": pa.array([_planes(total[p]) for p in places], pa.binary()),
+                "kept": pa.array([_planes(kept[p]) if r == _APART else None for p, r in zip(places, roles)], pa.binary()),
+                "tokens": pa.array([int(single.sum()), *none], pa.int64()),
+                "vocabulary": pa.array([int((single > 0).sum()), *none], pa.int64()),
+            }
+        )
+
+    return answer
 
 
 @dataclass(frozen=True)
@@ -193,22 +223,24 @@ def mixture_weights(buckets: np.ndarray, mixed: np.ndarray, n: np.ndarray, steps
     return weights
 
 
-def _counted(batch: pa.RecordBatch, column: str) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+def _counted(batch: pa.RecordBatch, column: str, bits: int) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
     """Each block with its tokens' word, pair and triple counts and its texts' first tokens."""
     for i in range(batch.num_rows):
         row = batch.slice(i, 1).to_pylist()[0]
-        grams, firsts = _grams(row["words"], row["numbers"], np.array(row["sizes"]))
+        tokens, others, firsts = _grams(row["words"], row["numbers"], np.array(row["sizes"]), bits)
         answers = sorted(row["answers"], key=lambda a: a["range"])
         counts = np.concatenate([_from_planes(a[column]) for a in answers]).astype(np.int64)
-        yield row, counts[np.unique(grams, return_inverse=True)[1]].reshape(3, -1), firsts
+        words, word_of = np.unique(tokens, return_inverse=True)
+        other_of = len(words) + np.unique(others, return_inverse=True)[1]
+        yield row, counts[np.concatenate((word_of, other_of))].reshape(3, -1), firsts
 
 
-def _profile(tokens: int, vocabulary: int):
+def _profile(tokens: int, vocabulary: int, bits: int):
     """How many tokens held apart have which estimates, in steps of half a power of two."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, counts, firsts in _counted(batch, "kept"):
+            for row, counts, firsts in _counted(batch, "kept", bits):
                 # The last token of a block is the end of a text.
                 found = estimates(counts, firsts, counts[0, -1], tokens, vocabulary)
                 with np.errstate(divide="ignore"):
@@ -222,12 +254,12 @@ def _profile(tokens: int, vocabulary: int):
     return profile
 
 
-def _scores(weights: np.ndarray, tokens: int, vocabulary: int):
+def _scores(weights: np.ndarray, tokens: int, vocabulary: int, bits: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         smoothed = np.log10(tokens + 0.5 * (vocabulary + 1))
         for batch in batches:
             doc_ids = batch.column("doc_ids")
-            for i, (row, counts, firsts) in enumerate(_counted(batch, "total")):
+            for i, (row, counts, firsts) in enumerate(_counted(batch, "total", bits)):
                 found = estimates(counts, firsts, counts[0, -1], tokens, vocabulary)
                 model = np.log10((weights[found.buckets] * found.mixed).sum(axis=1))
                 yield pa.RecordBatch.from_arrays(
@@ -266,13 +298,14 @@ def score_documents(documents: DataFrame, is_held_out: Column) -> DataFrame:
     )
     blocks = stored(marked.mapInArrow(_blocks, layout), "scoring-blocks")
     size = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    hashing = Hashing.of(size)
     requests = blocks.select("block", "role", "words", "numbers", "sizes").mapInArrow(
-        _requests(max(1, (3 * size // _RANGE).bit_length())),
+        _requests(hashing),
         "range long, block long, role int, grams binary, counts binary",
     )
     answers = stored(
         requests.groupBy("range").applyInArrow(
-            _answers, "block long, range long, total binary, kept binary, tokens long, vocabulary long"
+            _answers(hashing), "block long, range long, total binary, kept binary, tokens long, vocabulary long"
         ),
         "scoring-counts",
     )
@@ -285,7 +318,7 @@ def score_documents(documents: DataFrame, is_held_out: Column) -> DataFrame:
 
     profile = (
         answered("kept", blocks.where(F.col("role") == _APART))
-        .mapInArrow(_profile(tokens, vocabulary), "key long, n long")
+        .mapInArrow(_profile(tokens, vocabulary, hashing.bits), "key long, n long")
         .groupBy("key").agg(F.sum("n").alias("n")).toPandas()
     )
     key = profile["key"].to_numpy(np.int64)
@@ -295,4 +328,4 @@ def score_documents(documents: DataFrame, is_held_out: Column) -> DataFrame:
         f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
         "score double"
     )
-    return answered("total", blocks).mapInArrow(_scores(weights, tokens, vocabulary), scores)
+    return answered("total", blocks).mapInArrow(_scores(weights, tokens, vocabulary, hashing.bits), scores)

@@ -32,11 +32,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def work_tables_dropped(spark: SparkSession, keep: str) -> Iterator[None]:
-    """Remove the tables that ``stored`` writes inside, except those labelled ``keep``.
+def work_tables_dropped(spark: SparkSession, *keep: str) -> Iterator[None]:
+    """Remove the tables that ``stored`` writes inside, except those with a label in ``keep``.
 
-    For work whose result is one of these tables, so that the others are of no more use.
+    For work whose result is in these tables, so that the others are of no more use. Inside another
+    such block, the tables kept by this one are left to the other.
     """
+    outer = _written.get()
     folders: list[str] = []
     token = _written.set(folders)
     try:
@@ -44,8 +46,10 @@ def work_tables_dropped(spark: SparkSession, keep: str) -> Iterator[None]:
     finally:
         _written.reset(token)
         for folder in folders:
-            if not folder.rsplit("/", 1)[1].startswith(f"{keep}-"):
+            if folder.rsplit("/", 1)[1].rpartition("-")[0] not in keep:
                 delete_own(spark, folder)
+            elif outer is not None:
+                outer.append(folder)
 
 
 def small_side(df: DataFrame) -> DataFrame:
