@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.hashing import mix, word_hashes
-from cinerank.llm.work import stored
+from cinerank.llm.work import rows_per_batch, stored, work_tables_dropped
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _END = np.uint64(0x5BD1E995)  # stands for the end of a text, which is a token too
@@ -278,15 +278,7 @@ def _scores(weights: np.ndarray, tokens: int, vocabulary: int, bits: int):
     return score
 
 
-def score_documents(documents: DataFrame, is_held_out: Column) -> DataFrame:
-    """Scores of every row of ``documents`` under a model of the rows that aren't held out.
-
-    Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``
-    (smoothed single words) and ``score`` (the model), both log10 probabilities of the text. Words
-    are compared with A-Z in lower case, and the end of a text is a token. A null text counts as
-    empty: its one token is the end. Repeated rows are scored alike. Without training rows all
-    words are equally unlikely. An empty table gives no rows.
-    """
+def _scored(documents: DataFrame, is_held_out: Column) -> DataFrame:
     # Equal texts are held apart together, so that no text is predicted from its own copy.
     apart = F.coalesce(F.pmod(F.xxhash64("text"), F.lit(10)) == 0, F.lit(False))
     role = F.when(~F.col("held_out"), F.when(apart, _APART).otherwise(_KEPT)).otherwise(_SCORED)
@@ -316,16 +308,31 @@ def score_documents(documents: DataFrame, is_held_out: Column) -> DataFrame:
         own = answers.where(F.col(column).isNotNull()).groupBy("block")
         return some.join(own.agg(F.collect_list(F.struct("range", column)).alias("answers")), "block")
 
-    profile = (
-        answered("kept", blocks.where(F.col("role") == _APART))
-        .mapInArrow(_profile(tokens, vocabulary, hashing.bits), "key long, n long")
-        .groupBy("key").agg(F.sum("n").alias("n")).toPandas()
-    )
-    key = profile["key"].to_numpy(np.int64)
-    steps = np.stack([(key >> shift) & 255 for shift in (16, 8, 0)], axis=1)
-    weights = mixture_weights(key >> 24, np.where(steps < 255, 2.0 ** (-steps / 2), 0), profile["n"].to_numpy(float))
-    scores = (
-        f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
-        "score double"
-    )
-    return answered("total", blocks).mapInArrow(_scores(weights, tokens, vocabulary, hashing.bits), scores)
+    # Each row holds a block of texts.
+    with rows_per_batch(documents.sparkSession, 1):
+        profile = (
+            answered("kept", blocks.where(F.col("role") == _APART))
+            .mapInArrow(_profile(tokens, vocabulary, hashing.bits), "key long, n long")
+            .groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+        )
+        key = profile["key"].to_numpy(np.int64)
+        steps = np.stack([(key >> shift) & 255 for shift in (16, 8, 0)], axis=1)
+        weights = mixture_weights(key >> 24, np.where(steps < 255, 2.0 ** (-steps / 2), 0), profile["n"].to_numpy(float))
+        scores = (
+            f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+            "score double"
+        )
+        return stored(answered("total", blocks).mapInArrow(_scores(weights, tokens, vocabulary, hashing.bits), scores), "scores")
+
+
+def score_documents(documents: DataFrame, is_held_out: Column) -> DataFrame:
+    """Scores of every row of ``documents`` under a model of the rows that aren't held out.
+
+    Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``
+    (smoothed single words) and ``score`` (the model), both log10 probabilities of the text. Words
+    are compared with A-Z in lower case, and the end of a text is a token. A null text counts as
+    empty: its one token is the end. Repeated rows are scored alike. Without training rows all
+    words are equally unlikely. An empty table gives no rows.
+    """
+    with work_tables_dropped(documents.sparkSession, "scores"):
+        return _scored(documents, is_held_out)

@@ -58,3 +58,18 @@ def small_side(df: DataFrame) -> DataFrame:
     Larger tables come back unmarked, so Spark plans a shuffle join with the same result.
     """
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand Python workers at most ``rows`` rows at a time in jobs that run inside.
+
+    For rows of several megabytes each, of which the usual 10,000 would not fit into memory.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
