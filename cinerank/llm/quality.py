@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.work import stored
+from cinerank.llm.work import small_side, stored, work_tables_dropped
 
 _SPACE_RUN = r"[\x20\x09-\x0D]+"
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -212,12 +212,21 @@ def quality_verdicts(documents: DataFrame, rules: QualityRules = QualityRules())
     )
 
 
+def _mark(row: Column) -> Column:
+    """A number for all that a verdict depends on, and the id."""
+    own = [row["doc_id"], row["text"], row["lang"], row["source"]]
+    return F.xxhash64(*own, *(value.isNull() for value in own))
+
+
 def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``documents`` that pass, with all their columns.
 
-    Rows are stored with their measures before they are filtered. Otherwise Spark would move the
-    filter below the measuring steps and repeat them inside it.
+    Only the measures and the marks of rejected rows are stored, not the texts.
     """
-    measured = stored(measures(documents, rules), "quality-measured-rows")
-    limits = stored(fences(measured, rules), "quality-fences")
-    return _judged(measured, limits).where("kept").select("row.*")
+    with work_tables_dropped(documents.sparkSession, "quality-rejected"):
+        found = measures(documents, rules).withColumn("mark", _mark(F.col("row"))).drop("row")
+        measured = stored(found, "quality-measures")
+        judged = _judged(measured, stored(fences(measured, rules), "quality-fences"))
+        rejected = stored(judged.where("NOT coalesce(kept, false)").select("mark").distinct(), "quality-rejected")
+    rows = documents.select(F.struct("*").alias("row"))
+    return rows.join(small_side(rejected), _mark(F.col("row")) == rejected["mark"], "left_anti").select("row.*")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cinerank.llm import ngram_join
+from cinerank.llm import ngram_join, quality
 
 # The last columns have names that operators use inside.
 SCHEMA = (
@@ -52,3 +52,12 @@ def test_documents_left_after_deduplication_are_whole(documents):
     assert left.columns == documents.columns
     want = [r for r in documents.collect() if r.doc_id not in (30, 31, 32)]
     assert sorted(left.collect(), key=lambda r: r.doc_id) == want
+
+
+def test_good_documents_are_those_with_a_good_verdict(documents):
+    doubled = documents.unionByName(documents.where("doc_id < 3"))
+    good = {r.doc_id for r in quality.quality_verdicts(doubled).where("kept").collect()}
+    kept = quality.keep_good_documents(doubled)
+    assert kept.columns == documents.columns
+    want = [r for r in doubled.collect() if r.doc_id in good]
+    assert good and sorted(kept.collect(), key=lambda r: r.doc_id) == sorted(want, key=lambda r: r.doc_id)
