@@ -1,9 +1,10 @@
 """Document quality rules with thresholds that follow each language and source.
 
 Every document is measured once. Mergeable quantile sketches of the measures, kept per language
-and source, give an outer fence for each measure: its upper quartile plus a margin of quartile
-ranges. Documents beyond a fence of their own group are rejected. A group with few documents
-takes the fences of its language's merged sketch, or those of the whole corpus.
+and source, give an outer fence for each measure: its upper quartile plus a margin of the group's
+own spread. Documents clearly beyond a fence of their own group are rejected: one repeated line, or
+a few symbols, are no evidence of a habit. A group with few documents takes the fences of its
+language's merged sketch, or those of the whole corpus.
 
 All steps are DataFrame expressions. Only the small table of fences is joined to the documents.
 """
@@ -25,28 +26,19 @@ _SYMBOL = r"[#*$%&|<>]"
 @dataclass(frozen=True)
 class QualityRules:
     """``least_words``: shorter documents fail. ``repeat_percent``: documents with a larger share
-    of words in repeated three-word windows fail. ``margin``: quartile ranges between the upper
-    quartile and the fence. ``group_size``: documents that a group needs for fences of its own.
+    of words in repeated three-word windows fail. ``margin``: spreads between the upper
+    quartile and the fence. ``certainty``: standard errors by which a document must lie beyond the
+    fence. ``group_size``: documents that a group needs for fences of its own.
     ``sketch_size``: the sketches' accuracy parameter (400: ranks within about 1%)."""
 
     least_words: int = 50
     repeat_percent: int = 50
     margin: float = 3.0
+    certainty: float = 2.0
     group_size: int = 100
     sketch_size: int = 400
 
 
-# Each measure with the least quartile range that its fence assumes, so that a group in which
-# nearly all documents measure zero doesn't reject the first one that doesn't.
-_MEASURES = {
-    "symbols_per_word": 0.05,
-    "chars_per_word": 0.5,
-    "capitals_per_char": 0.02,
-    "duplicate_line_share": 0.1,
-    "repeat_word_share": 0.05,
-}
-
-
 def _let(value: Column, body) -> Column:
     """Evaluate ``value`` once and use it several times in ``body``."""
     return F.transform(F.array(value), body)[0]
@@ -132,17 +124,40 @@ def measures(documents: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _ratios() -> dict[str, Column]:
-    words = F.greatest(F.col("n_words"), F.lit(1))
+def _ratios() -> dict[str, tuple[Column, Column]]:
+    """Each measure of a document, and the number of separate events that it rests on.
+
+    Words repeat in whole lines, so a line's worth of words found twice is one event.
+    """
+    words, lines = (F.greatest(F.col(n), F.lit(1)) for n in ("n_words", "n_lines"))
+    characters = F.greatest(F.col("word_chars"), F.lit(1))
     return {
-        "symbols_per_word": F.col("n_symbols") / words,
-        "chars_per_word": F.col("word_chars") / words,
-        "capitals_per_char": F.col("n_capitals") / F.greatest(F.col("word_chars"), F.lit(1)),
-        "duplicate_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-        "repeat_word_share": F.col("n_repeat_words") / words,
+        "symbols_per_word": (F.col("n_symbols") / words, F.col("n_symbols")),
+        "chars_per_word": (F.col("word_chars") / words, F.col("n_words")),
+        "capitals_per_char": (F.col("n_capitals") / characters, F.col("n_capitals")),
+        "duplicate_line_share": (F.col("n_dup_lines") / lines, F.col("n_dup_lines")),
+        "repeat_word_share": (
+            F.col("n_repeat_words") / words,
+            F.col("n_repeat_words") * lines / (2 * words),
+        ),
     }
 
 
+def _fence(sketch: Column, margin: float) -> Column:
+    """The upper quartile plus ``margin`` spreads.
+
+    The spread is the quartile range. Where most documents measure zero, it is the lower quartile
+    of the others times their share, so the fence follows how common and how strong they are.
+    """
+    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+    zeros = F.kll_sketch_get_rank_double(sketch, F.lit(0.0))
+    # The function takes constant ranks only, so those above the upper quartile are read at once.
+    tail = F.kll_sketch_get_quantile_double(sketch, F.array(*(F.lit(0.75 + i / 400) for i in range(101))))
+    place = F.ceil((zeros + (1 - zeros) / 4 - 0.75) * 400).cast("int")
+    others = (1 - zeros) * F.get(tail, F.least(place, F.lit(100)))
+    return high + margin * F.when(high > 0, high - low).otherwise(others)
+
+
 def fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """One row per language and source with the fence of every measure."""
     passed = F.when(~F.col("base_failed"), F.lit(1))
@@ -151,7 +166,7 @@ def fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
             F.count(passed).alias("size"),
             *(
                 F.kll_sketch_agg_double(passed * ratio.cast("double"), rules.sketch_size).alias(name)
-                for name, ratio in _ratios().items()
+                for name, (ratio, _) in _ratios().items()
             ),
         ),
         "quality-sketches",
@@ -160,7 +175,7 @@ def fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
     def merged(keys: list[str], level: str) -> DataFrame:
         return leaf.groupBy(*keys).agg(
             F.sum("size").alias(f"{level}_size"),
-            *(F.kll_merge_agg_double(name).alias(f"{level}_{name}") for name in _MEASURES),
+            *(F.kll_merge_agg_double(name).alias(f"{level}_{name}") for name in _ratios()),
         )
 
     joined = leaf.join(merged(["group_lang"], "lang"), "group_lang")
@@ -168,24 +183,22 @@ def fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
         merged([], "corpus").withColumn("corpus", F.lit(1)), "corpus"
     )
 
-    def fence(name: str, least: float) -> Column:
+    def fence(name: str) -> Column:
         sketch = (
             F.when(F.col("size") >= rules.group_size, F.col(name))
             .when(F.col("lang_size") >= rules.group_size, F.col(f"lang_{name}"))
             .when(F.col("corpus_size") > 0, F.col(f"corpus_{name}"))
         )
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + rules.margin * F.greatest(high - low, F.lit(least))).alias(f"fence_{name}")
+        return _fence(sketch, rules.margin).alias(f"fence_{name}")
 
-    return joined.select(
-        "group_lang", "group_source", *(fence(name, least) for name, least in _MEASURES.items())
-    )
+    return joined.select("group_lang", "group_source", *map(fence, _ratios()))
 
 
-def _judged(measured: DataFrame, limits: DataFrame) -> DataFrame:
+def _judged(measured: DataFrame, limits: DataFrame, rules: QualityRules) -> DataFrame:
     over = F.lit(False)
-    for name, ratio in _ratios().items():
-        over = over | F.coalesce(ratio > F.col(f"fence_{name}"), F.lit(False))
+    for name, (ratio, events) in _ratios().items():
+        surely = ratio * (1 - rules.certainty / F.sqrt(F.greatest(events, F.lit(1))))
+        over = over | F.coalesce(surely > F.col(f"fence_{name}"), F.lit(False))
     return measured.join(limits, ["group_lang", "group_source"]).withColumn(
         "kept", ~F.col("base_failed") & ~over
     )
@@ -200,7 +213,7 @@ def quality_verdicts(documents: DataFrame, rules: QualityRules = QualityRules())
     """
     found = measures(documents, rules).withColumn("doc_id", F.col("row.doc_id")).drop("row")
     measured = stored(found, "quality-measures")
-    return _judged(measured, stored(fences(measured, rules), "quality-fences")).select(
+    return _judged(measured, stored(fences(measured, rules), "quality-fences"), rules).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -226,7 +239,7 @@ def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules
     with work_tables_dropped(documents.sparkSession, "quality-rejected"):
         found = measures(documents, rules).withColumn("mark", _mark(F.col("row"))).drop("row")
         measured = stored(found, "quality-measures")
-        judged = _judged(measured, stored(fences(measured, rules), "quality-fences"))
+        judged = _judged(measured, stored(fences(measured, rules), "quality-fences"), rules)
         rejected = stored(judged.where("NOT coalesce(kept, false)").select("mark").distinct(), "quality-rejected")
     rows = documents.select(F.struct("*").alias("row"))
     return rows.join(small_side(rejected), _mark(F.col("row")) == rejected["mark"], "left_anti").select("row.*")

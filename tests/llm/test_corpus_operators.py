@@ -138,6 +138,44 @@ def test_quality_fences_follow_each_source(spark):
     assert [i for i, kept in got.items() if not kept] == [999]
 
 
+def test_quality_fences_equal_exact_quartiles(spark):
+    """Fences of made-up groups, whose symbols are rare or common, against sorted values."""
+    rng = random.Random(5)
+    rows, shares = [], {}
+    for source, rare in (("tidy", 0.05), ("messy", 0.2), ("marked", 0.9)):
+        for k in range(300):
+            marks = rng.randrange(5, 60) if rng.random() < rare else 0
+            words = [f"w{source}{k}x{j}" + "#" * (j < marks) for j in range(60)]
+            rows.append((len(rows), " ".join(words), "en", source))
+            shares.setdefault(source, []).append(marks / 60)
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    rules = quality.QualityRules()
+    measured = quality.measures(table, rules)
+    got = {r["group_source"]: r["fence_symbols_per_word"] for r in quality.fences(measured, rules).collect()}
+    want = {}
+    for source, values in shares.items():
+        low, high = np.quantile(values, [0.25, 0.75])
+        others = [v for v in values if v > 0]  # the sketch gives values of the data
+        spread = high - low if high > 0 else len(others) / len(values) * np.quantile(others, 0.25, method="higher")
+        want[source] = high + 3 * spread
+    assert got == pytest.approx(want, rel=0.15)
+    assert got["tidy"] < got["messy"] < got["marked"]
+    kept = {r["doc_id"]: r["kept"] for r in quality.quality_verdicts(table).collect()}
+    for i, value in enumerate(v for values in shares.values() for v in values):
+        source = rows[i][3]
+        surely = value * (1 - 2 / math.sqrt(max(1, 60 * value)))
+        if abs(surely - want[source]) > 0.15 * want[source]:
+            assert kept[i] == (surely < want[source])
+
+
+def test_one_repeated_line_is_no_reason_to_reject(spark):
+    line = lambda k, j: " ".join(f"w{k}x{j}y{i}" for i in range(12)) + "."
+    rows = [(k, "\n".join(line(k, j) for j in range(8)), "en", "a") for k in range(150)]
+    rows.append((900, "\n".join(line(900, j) for j in (0, 1, 2, 3, 4, 5, 6, 0)), "en", "a"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert quality.quality_verdicts(table).where("NOT kept").count() == 0
+
+
 def test_packing_round_trip(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
@@ -222,6 +260,51 @@ def test_mixture_reaches_its_targets(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, mixed.collect()))
 
 
+def _shared_out(leaves, budget, depth, weights, epochs):
+    """Fill children in proportion to their weights, one exhausted child after the other."""
+    if depth == 3:
+        return {key: budget for key in leaves}
+    children = {}
+    for key, tokens in leaves.items():
+        children.setdefault(key[depth], {})[key] = tokens
+    room = {c: epochs * sum(held.values()) for c, held in children.items()}
+    got, open_ = dict.fromkeys(children, 0.0), set(children)
+    while open_ and budget > 1e-9:
+        total = sum(weights[depth][c] for c in open_)
+        step = min([budget / total, *((room[c] - got[c]) / weights[depth][c] for c in open_)])
+        for c in open_:
+            got[c] += step * weights[depth][c]
+        budget -= step * total
+        open_ = {c for c in open_ if room[c] - got[c] > 1e-9}
+    return {k: v for c, held in children.items() for k, v in _shared_out(held, got[c], depth + 1, weights, epochs).items()}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_budget_equals_filling_step_by_step(spark, seed):
+    """Three levels with shortages and with weights of zero, whose share goes to siblings."""
+    rng = random.Random(seed)
+    weights = [{name: rng.choice([0, 1, 2, 5]) for name in "abc"} | {"d": 3} for _ in range(3)]
+    leaves = {tuple(rng.choice("abcd") for _ in range(3)): rng.choice([3, 40, 900]) for _ in range(30)}
+    leaves["d", "d", "d"] = 50
+    levels = ["top", "middle", "low"]
+    table = spark.createDataFrame([(*k, v) for k, v in leaves.items()], "top string, middle string, low string, tokens long")
+    mixture = mixing.Mixture(dict(zip(levels, weights)), share=0.7, max_epochs=3)
+    got = {(r["top"], r["middle"], r["low"]): r["quota"] for r in mixing.allotments(table, levels, mixture).collect()}
+    used = {k: v for k, v in leaves.items() if all(weights[i][k[i]] for i in range(3))}
+    assert got == pytest.approx(_shared_out(used, 0.7 * sum(leaves.values()), 0, weights, 3))
+
+
+def test_domains_follow_the_form_of_texts(spark):
+    made_up = {
+        "prose": "It rained.\nThen it stopped.\nWe left.",
+        "dialogue": "Two people:\nAnna: hello\nBen: hello to you",
+        "list": "To buy\n- bread\n- milk\n2. salt",
+        "code": "int a = 1;\nwhile (a) {\n  a--;\n}\n",
+    }
+    rows = spark.createDataFrame([*made_up.items(), ("prose", None), ("prose", "")], "domain string, text string")
+    assert rows.where(f"domain <> {mixing.DOMAIN}").count() == 0
+
+
 def test_production_mixture_follows_measured_sizes(spark):
     """Equal sources are used alike whatever their names, and an unlisted language stays small."""
     rows = [(i, "w " * 10, "en" if i % 10 else None, f"src{i // 10 % 4}") for i in range(4000)]
