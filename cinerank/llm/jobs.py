@@ -30,11 +30,15 @@ URL_RULES = [
     urls.UrlRule("block", "example.com", "/de/"),
     urls.UrlRule("allow", "org", "/fr/"),
 ]
-# Languages have target weights. Within each, sources are weighted by a power of their measured
-# size, so a large crawl doesn't drown the others and sources of equal size are used alike.
-MIXTURE_LEVELS = {"lang": "lang", "source": "source"}
+# Domains, told apart by how their texts are written, and languages have target weights. Within
+# each, sources are weighted by a power of their measured size, so a large crawl doesn't drown the
+# others and sources of equal size are used alike.
+MIXTURE_LEVELS = {"domain": mixing.DOMAIN, "lang": "lang", "source": "source"}
 MIXTURE = mixing.Mixture(
-    {"lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}},
+    {
+        "domain": {"prose": 0.7, "code": 0.15, "dialogue": 0.1, "list": 0.05},
+        "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+    },
     others={"lang": 0.02},
     size_powers={"source": 0.7},
 )
@@ -65,7 +69,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents of each epoch of a mixture with target weights per language, evened out by source."""
+    """The documents of each epoch of a mixture with target weights per domain and language, evened out by source."""
     mixed = mixing.mix_documents(_table(spark, tables_dir, "documents"), MIXTURE_LEVELS, MIXTURE)
     return mixed.select("doc_id", "lang", "source", "mix_epoch", "mix_place")
 

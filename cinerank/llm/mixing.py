@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,16 @@ from pyspark.sql.window import Window
 from cinerank.llm.work import small_side, stored
 
 
+# The domain of ``text`` as SQL: the form that more than half of its line breaks lead to. Code has
+# lines that end in a bracket or semicolon, dialogue has quotes, dashes or speakers' names before
+# the words, and lists have bullets or numbers. All else, a single line included, is prose.
+DOMAIN = r"""CASE
+    WHEN 2 * regexp_count(text, r'[;{}]\s*\n') > regexp_count(text, r'\n') THEN 'code'
+    WHEN 2 * regexp_count(text, r'\n\s*(["“„«»—]|\p{L}{1,20}: )') > regexp_count(text, r'\n') THEN 'dialogue'
+    WHEN 2 * regexp_count(text, r'\n\s*([-*•]|[0-9]{1,3}[.)]) ') > regexp_count(text, r'\n') THEN 'list'
+    ELSE 'prose' END"""
+
+
 @dataclass(frozen=True)
 class Mixture:
     """``weights``: for each level's column, weights of its values. ``others``: for each level's
@@ -60,7 +72,9 @@ def allotments(leaves: DataFrame, levels: list[str], mixture: Mixture) -> DataFr
     supply = leaves.withColumn("supply", F.col("tokens") * F.lit(float(mixture.max_epochs)))
     budget = leaves.agg((F.sum("tokens") * F.lit(float(mixture.share))).alias("above")).withColumn("root", F.lit(0))
     above, keys = budget, ["root"]
-    supply = supply.withColumn("root", F.lit(0))
+    # A leaf that any level excludes supplies nothing, so its share goes to siblings at once.
+    used = [mixture.weight(column, F.col(column)) > 0 for column in levels]
+    supply = supply.where(reduce(and_, used, F.lit(True))).withColumn("root", F.lit(0))
     for column in levels:
         family = Window.partitionBy(*keys).orderBy(F.col("supply") / F.col("weight"), column)
         nodes = (
