@@ -117,8 +117,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.array(rows, kind)
 
     names = ("lang_pred", "score", "lang_shares")
-    judged = documents.drop(*names).withColumn("language_result", predicted("text"))
-    return judged.withColumns({n: F.col(f"language_result.{n}") for n in names}).drop("language_result")
+    others = documents.drop(*names)
+    result = max(others.columns, key=len) + "_result"  # no column has this name
+    judged = others.withColumn(result, predicted("text"))
+    return judged.withColumns({n: F.col(f"`{result}`.{n}") for n in names}).drop(result)
 
 
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:

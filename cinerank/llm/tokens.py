@@ -20,6 +20,8 @@ class WordTokenizer:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._special = [token.content.lower().encode() for token in added]
 
     def _learn(self, words: list[bytes]) -> None:
         """Remember words. One with a closing stop or comma is its stem's ids and the mark's."""
@@ -46,7 +48,9 @@ class WordTokenizer:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if len(self._known) > _REMEMBERED:
             self._known.clear()
-        words = text.lower().split()  # the tokenizer ignores case
+        # The tokenizer ignores case, except in special tokens.
+        lowered = text.lower()
+        words = (text if any(token in lowered for token in self._special) else lowered).split()
         new = [w for w in set(words) if w not in self._known]
         if new:
             self._learn(new)
