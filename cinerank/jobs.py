@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.operators import deliveries, joins, ranking, ratings, titles
+from cinerank.operators import bursts, deliveries, joins, ranking, ratings, titles
 from cinerank.plans import history
 from cinerank.plans import report as report_plan
 from cinerank.plans.export import exported_line_counts, write_rating_files
@@ -45,6 +45,7 @@ SWEEP_PARAMS = [
 ]
 MIN_SUPPORT_RATINGS = 1000
 MAX_DELAY_DAYS = 7
+BURST_FACTOR = 2
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,6 +120,11 @@ def crowd_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.crowd_disagreement(_valid(spark, tables_dir))
 
 
+def rating_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days in which each movie was rated far more than twice as often as usual."""
+    return bursts.rating_bursts(_valid(spark, tables_dir), BURST_FACTOR)
+
+
 def valid_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue rows with a non-blank title."""
     return _titles(spark, tables_dir)

@@ -14,7 +14,7 @@ group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -120,6 +120,11 @@ def approx_movie_raters(ratings: DataFrame, relative_sd: float = 0.01) -> DataFr
     )
 
 
+def rating_day() -> Column:
+    """The day of ``rating_date``, written yyyy-MM-dd or yyyy/MM/dd; null for any other text."""
+    return F.coalesce(calendar_date("rating_date", "-"), calendar_date("rating_date", "/"))
+
+
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each customer's latest rating of each movie, so that re-ratings count once.
 
@@ -128,8 +133,7 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     serves, with no de-duplication before it: repeats don't change a maximum.
     Columns: movie_id, customer_id, rating, rating_date (a DATE).
     """
-    day = F.coalesce(calendar_date("rating_date", "-"), calendar_date("rating_date", "/"))
-    latest = F.max(F.struct(day.alias("rating_date"), "rating")).alias("latest")
+    latest = F.max(F.struct(rating_day().alias("rating_date"), "rating")).alias("latest")
     return (
         ratings.where(F.col("customer_id").isNotNull() & F.col("rating").isNotNull())
         .groupBy("movie_id", "customer_id")

@@ -132,7 +132,7 @@ def bad_customers_from_parsed(parsed: DataFrame) -> DataFrame:
 def rejected_from_parsed(headers: DataFrame, parsed: DataFrame) -> DataFrame:
     """Files that give no valid rating, from their headers and parsed lines.
 
-    reason is ``no_colon`` (content has no colon), ``bad_movie_id`` (the text before the
+    reason is ``unreadable`` (no content), ``no_colon`` (content has no colon), ``bad_movie_id`` (the text before the
     first colon is not a usable integer) or ``no_ratings`` (good header, no valid line).
     Knowing which files gave a rating takes a distinct over file paths, one row per file,
     so the anti join stays small.
@@ -140,9 +140,10 @@ def rejected_from_parsed(headers: DataFrame, parsed: DataFrame) -> DataFrame:
     rated = valid_from_parsed(parsed).select("file_path").distinct()
     bad_header = headers.where(F.col("movie_id").isNull()).select(
         "file_path",
-        F.when(F.col("has_colon"), F.lit("bad_movie_id")).otherwise(F.lit("no_colon")).alias(
-            "reason"
-        ),
+        F.when(F.col("has_colon").isNull(), F.lit("unreadable"))
+        .when(F.col("has_colon"), F.lit("bad_movie_id"))
+        .otherwise(F.lit("no_colon"))
+        .alias("reason"),
     )
     unrated = (
         headers.where(F.col("movie_id").isNotNull())
