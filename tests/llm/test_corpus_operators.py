@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinerank.llm import jobs, language, licenses, mixing, nearest, ngram_join, packing, quality, scoring, spans, urls
+from cinerank.llm import jobs, language, licenses, mixing, nearest, ngram_join, packing, quality, scoring, spans, tokens, urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, epochs int, keys string"
 
@@ -202,6 +202,22 @@ def test_packing_round_trip(documents, texts):
     assert len(sequences) <= math.ceil(sum(p["length"] for p in pieces) / 2048) + 1
 
 
+def test_special_tokens_keep_their_case():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, words = Tokenizer.from_file(path), tokens.WordTokenizer(path)
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    for text in ("One Two, THREE.", *special, *(f"A {t.upper()} b{t.upper()}c {t} D." for t in special)):
+        assert words.ids(text.encode()).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_language_columns_leave_others_alone(spark):
+    rows = spark.createDataFrame([(1, "wort", "mine")], "doc_id long, text string, language_result string")
+    model = language.learn_languages(spark.createDataFrame([("das wort", "de")], "text string, lang string"))
+    found = language.identify_languages(rows, model)
+    assert found.columns == [*rows.columns, "lang_pred", "score", "lang_shares"]
+    assert found.first()["language_result"] == "mine"
+
+
 def test_packing_respects_every_capacity():
     shape = packing.SequenceShape(100, 3, 10_000, (1.0, 0.5, 0.5))
     counts = {100: 2, 60: 5, 40: 3, 10: 40, 1: 7}
