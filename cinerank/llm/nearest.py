@@ -109,6 +109,11 @@ def _search(k: int):
     return search
 
 
+def _numbers(count: int) -> Column:
+    """0 to ``count`` - 1 as an array of long."""
+    return F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))
+
+
 def largest_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's k best vectors.
 
@@ -128,7 +133,8 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataF
     shards, blocks = 1 + size["rows"] // _SHARD_ROWS, 1 + size["queries"] // _QUERY_ROWS
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
     queries = dealt.where("is_query").withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)))
-    members = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # Both sides of a cogroup need keys of the same type: Spark deals an int and a long to different tasks.
+    members = dealt.withColumn("block", F.explode(_numbers(blocks)))
     keys = ["shard", "block", "width"]
 
     def found(asked: DataFrame) -> DataFrame:
@@ -141,9 +147,9 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataF
     )
     abroad = (
         queries.join(floors.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        .withColumn("other", F.explode(_numbers(shards)))
         .where("other != shard")
-        .withColumn("shard", F.col("other").cast("long"))
+        .withColumn("shard", F.col("other"))
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

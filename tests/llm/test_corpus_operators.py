@@ -373,6 +373,27 @@ def test_nearest_vectors_match_brute_force(spark):
         assert [found[q, k + 1] for k in range(7)] == [(i, -s) for s, i in sorted(scores)[:7]]
 
 
+def test_nearest_vectors_meet_in_every_task(spark, monkeypatch):
+    """With many small tasks, each query still finds the vectors of every shard."""
+    monkeypatch.setattr(nearest, "_SHARD_ROWS", 100)
+    monkeypatch.setattr(nearest, "_QUERY_ROWS", 5)
+    monkeypatch.setattr(nearest, "_LEAF_ROWS", 16)
+    draw = np.random.default_rng(5)
+    rows = [(i, [int(v) for v in draw.integers(-3, 4, 4)]) for i in range(300)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        got = nearest.largest_products(table, F.col("vec_id") % 20 == 0, k=7).collect()
+    finally:
+        spark.conf.unset(merging)
+    found = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in got}
+    assert len(got) == len(found) == 15 * 7
+    for q in range(0, 300, 20):
+        scores = sorted((-int(np.dot(rows[q][1], v)), i) for i, v in rows if i != q)
+        assert [found[q, k + 1] for k in range(7)] == [(i, -s) for s, i in scores[:7]]
+
+
 def test_floored_vectors(spark):
     rows = [([0.5, -0.01],), ([float("nan"), 1.0],), ([float("inf"), 1.0],), ([None, 1.0],), (None,)]
     table = spark.createDataFrame(rows, "v array<float>")
