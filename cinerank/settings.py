@@ -6,7 +6,7 @@ The library never changes a session's configuration; pass these to the session b
 * Adaptive execution re-plans joins from measured sizes (broadcasting a small catalogue),
   coalesces small shuffle partitions, and splits the partitions of hot movies in
   shuffle joins.
-* Streaming de-duplication keeps every distinct rating as state; RocksDB keeps it on
+* The streams here keep no state in Spark; for stateful ones of your own, RocksDB keeps it on
   executor disks instead of the JVM heap.
 """
 

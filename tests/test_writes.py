@@ -381,3 +381,22 @@ def test_batch_written_before_a_stop_is_not_written_again(spark, scratch):
     _write_text(land, "b.txt", "1:\n1,4,d\n2,2,d\n")
     run()
     assert [tuple(r) for r in read_movie_stats(spark, f"{scratch}/stats").collect()] == [(1, 2, 3.0)]
+
+
+def test_movie_stats_count_a_batch_whose_ratings_were_stored_before_a_stop(spark, scratch):
+    """Without its totals and commit record, a batch is as if stopped between its two writes."""
+    import shutil
+
+    land, ckpt, stats = f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/stats"
+    for name, text in (("a.txt", "1:\n1,4,d\n"), ("b.txt", "1:\n1,4,d\n2,2,d\n")):
+        _write_text(land, name, text)
+        start_movie_stats(spark, land, stats, ckpt, available_now=True).awaitTermination()
+    shutil.rmtree(SnapshotTable(spark, stats, "movie_id bigint").committed_folders()[-1])
+    for name in ("1", ".1.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    query = start_movie_stats(spark, land, stats, ckpt, available_now=True)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert [tuple(r) for r in read_movie_stats(spark, stats).collect()] == [(1, 2, 3.0)]
+    # No partitions of state to load and commit in every batch, however few files it has.
+    assert not os.path.exists(f"{ckpt}/state")
