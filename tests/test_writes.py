@@ -251,6 +251,8 @@ def test_bucketed_table_reads_only_requested_buckets(spark, scratch):
     got = table.read_buckets([bucket_of_7])
     assert got.where(F.col("movie_id") == 7).count() == 3
     assert got.select(table.buckets.of().alias("b")).distinct().collect() == [(bucket_of_7,)]
+    # Other buckets aren't even listed.
+    assert all(f"movie_bucket={bucket_of_7}/" in name for name in got.inputFiles())
     assert table.read().count() == 39 * 3 + 4 * 3
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "movie_bucket" in plan
