@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cinerank.llm.work import small_side, stored
+from cinerank.llm.work import stored
+from cinerank.operators.joins import small_side
 
 
 # The domain of ``text`` as SQL: the form that more than half of its line breaks lead to. Code has

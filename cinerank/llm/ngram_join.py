@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from cinerank.llm.components import components
 from cinerank.llm.hashing import mix, shingle_set
-from cinerank.llm.work import small_side, stored, work_tables_dropped
+from cinerank.llm.work import stored, work_tables_dropped
+from cinerank.operators.joins import small_side
 
 # Each size class reaches this many times its smallest size.
 _CLASS_WIDTH = 1.3

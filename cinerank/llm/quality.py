@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.work import small_side, stored, work_tables_dropped
+from cinerank.llm.work import stored, work_tables_dropped
+from cinerank.operators.joins import small_side
 
 _SPACE_RUN = r"[\x20\x09-\x0D]+"
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"

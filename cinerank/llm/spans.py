@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.hashing import mix, words
-from cinerank.llm.work import small_side, stored
+from cinerank.llm.work import stored
+from cinerank.operators.joins import small_side
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)

@@ -1,4 +1,4 @@
-"""Shared-folder tables that cut a job into steps, and joins that pick their own strategy."""
+"""Shared-folder tables that cut a job into steps, and Python batches of bounded size."""
 
 from __future__ import annotations
 
@@ -7,12 +7,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinerank.plans.storage import delete_own, shared_work_folder
 
-# At about 130 bytes a row in the hash table, a broadcast side stays under 260 MB.
-BROADCAST_ROWS = 2_000_000
 # The folders written since the innermost ``work_tables_dropped`` began, if there is one.
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
@@ -52,14 +49,6 @@ def work_tables_dropped(spark: SparkSession, *keep: str) -> Iterator[None]:
                 outer.append(folder)
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast when its row count allows it.
-
-    Larger tables come back unmarked, so Spark plans a shuffle join with the same result.
-    """
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 @contextmanager
 def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
     """Hand Python workers at most ``rows`` rows at a time in jobs that run inside.
