@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators.deliveries import utc_day
 from cinerank.plans.ingest import RATING_SOURCE_SCHEMA, RatingTables
-from cinerank.plans.merge import RATING_COLUMNS, bucket_values, new_ratings, stored_rows_for
+from cinerank.plans.merge import RATING_COLUMNS, bucket_values, stored_rows_for
 from cinerank.plans.storage import delete_own, shared_work_folder
 from cinerank.sources.rating_files import rating_lines, valid_rating_lines
 
@@ -37,20 +37,22 @@ def merge_delivery(spark: SparkSession, tables: RatingTables, files: DataFrame)
     Merging the same files again adds no rating.
     """
     staging = shared_work_folder(spark, "delivery")
-    ratings_by_landing_day(files).write.parquet(staging)
     try:
-        delivered = spark.read.schema(RATING_SOURCE_SCHEMA).parquet(staging)
+        ratings_by_landing_day(files).write.parquet(f"{staging}/delivered")
+        delivered = spark.read.schema(RATING_SOURCE_SCHEMA).parquet(f"{staging}/delivered")
         candidates = delivered.select(*RATING_COLUMNS).distinct()
-        stored = stored_rows_for(tables.ratings, candidates)
+        # Found once, since this may shuffle the stored ratings.
+        stored = stored_rows_for(tables.ratings, delivered).select(*RATING_COLUMNS)
+        stored.join(delivered, RATING_COLUMNS, "left_semi").distinct().write.parquet(f"{staging}/already")
+        already = spark.read.schema(tables.ratings.schema).parquet(f"{staging}/already")
         recorded = stored_rows_for(tables.sources, candidates).groupBy(*RATING_COLUMNS)
         merged_before = recorded.agg(F.sum("n_lines").alias("n")).where("n > 0")
         there_before = (
-            stored.join(candidates, RATING_COLUMNS, "left_semi").distinct()
-            .join(merged_before, RATING_COLUMNS, "left_anti")
+            already.join(merged_before, RATING_COLUMNS, "left_anti")
             .select("*", F.lit(None).cast("date").alias("landing_day"), F.lit(1).cast("long").alias("n_lines"))
         )
         tables.sources.append(delivered.unionByName(there_before))
-        tables.ratings.append(new_ratings(stored, candidates))
+        tables.ratings.append(candidates.join(already, RATING_COLUMNS, "left_anti"))
     finally:
         delete_own(spark, staging)
 
