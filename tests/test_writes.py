@@ -10,7 +10,7 @@ import os
 import pytest
 
 from cinerank.operators.ratings import valid_ratings
-from cinerank.plans import sink, storage
+from cinerank.plans import merge, sink, storage
 from cinerank.plans.export import export_ratings, exported_line_counts, left_out_table, write_rating_files
 from cinerank.plans.ingest import (
     CATALOGUE_SCHEMA,
@@ -32,6 +32,7 @@ from cinerank.plans.storage import AppendTable, SnapshotTable
 from cinerank.sources import landing
 from cinerank.sources import rating_files as rp
 from cinerank.streaming.ingest import read_movie_stats, start_movie_stats, start_rating_ingest
+from tests.conftest import rows_of
 
 RATINGS = [
     (1, 10, 5, "2005-01-01"), (1, 10, 5, "2005-01-01"), (1, 11, 3, None), (1, 11, 3, ""),
@@ -402,3 +403,14 @@ def test_movie_stats_count_a_batch_whose_ratings_were_stored_before_a_stop(spark
     assert [tuple(r) for r in read_movie_stats(spark, stats).collect()] == [(1, 2, 3.0)]
     # No partitions of state to load and commit in every batch, however few files it has.
     assert not os.path.exists(f"{ckpt}/state")
+
+
+def test_many_new_ratings_are_found_in_one_join(spark, monkeypatch):
+    # Made-up ratings, some of them stored twice or incomplete.
+    stored = spark.createDataFrame([(1, 1, 5, "a"), (1, 1, 5, "a"), (1, None, 5, "b"), (2, 2, 3, None)], RATING_SCHEMA)
+    landed = spark.createDataFrame([(1, 1, 5, "a"), (1, 2, 5, "b"), (2, 2, 3, "")], RATING_SCHEMA)
+    few = merge.new_ratings(stored, landed)
+    monkeypatch.setattr(merge, "BROADCAST_ROWS", 0)
+    many = merge.new_ratings(stored, landed)
+    assert rows_of(many) == rows_of(few) == [(1, 2, 5, "b"), (2, 2, 3, "")]
+    assert many._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
