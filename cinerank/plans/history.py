@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.ordering import dissent_order, favourite_order, movie_order
 from cinerank.operators.deliveries import utc_day
 from cinerank.operators.joins import ratings_of_movies, ratings_of_users
-from cinerank.operators.ratings import RATING_COLUMNS, valid_ratings
+from cinerank.operators.ratings import RATING_COLUMNS
 from cinerank.plans.report import REPORT_COLUMNS, DissentParams
 from cinerank.plans.rollback import ratings_by_landing_day
 from cinerank.plans.storage import checkpoint_folder, delete_own, shared_work_folder
@@ -29,7 +29,10 @@ _STORED = date(1000, 1, 1)  # the day of ratings that were there before all deli
 
 def dated_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Distinct valid ratings with ``since``, the first day on which each was there."""
-    before = valid_ratings(stored).withColumn("since", F.lit(_STORED))
+    # Repeats collapse below, with those of the deliveries.
+    before = stored.where("customer_id IS NOT NULL AND rating IS NOT NULL").select(
+        *RATING_COLUMNS, F.lit(_STORED).alias("since")
+    )
     landed = delivered.select(*RATING_COLUMNS, F.col("landing_day").alias("since"))
     return before.unionByName(landed).groupBy(*RATING_COLUMNS).agg(F.min("since").alias("since"))
 
@@ -80,9 +83,10 @@ def report_history(dated: DataFrame, days: list[date], titles: DataFrame, params
         .checkpoint(eager=True)
     )
     in_sets = sets.select("movies", F.explode("movies").alias("movie_id"), F.element_at("days", 1).alias("first_day"))
+    # These joins are broadcast so that they pick the ratings before these are shuffled.
     # A set's sums start on its first day, so all ratings before it make one change.
     rated = (
-        ratings_of_movies(dated, in_sets.select("movie_id").distinct())
+        ratings_of_movies(dated, F.broadcast(in_sets.select("movie_id").distinct()))
         .join(F.broadcast(in_sets), "movie_id")
         .withColumn("since", F.greatest("since", "first_day"))
     )
@@ -91,7 +95,7 @@ def report_history(dated: DataFrame, days: list[date], titles: DataFrame, params
     dissenters = _first(candidates, ["landing_day"], dissent_order(), params.n_users).select("landing_day", "customer_id")
     dissenters = dissenters.checkpoint(eager=True)
 
-    theirs = ratings_of_users(dated, dissenters.select("customer_id").distinct())
+    theirs = ratings_of_users(dated, F.broadcast(dissenters.select("customer_id").distinct()))
     favourites = _first(theirs.join(titles, "movie_id"), ["customer_id", "since"], favourite_order(), 1)
     so_far = favourites.join(F.broadcast(dissenters), "customer_id").where("since <= landing_day")
     return _first(so_far, ["landing_day", "customer_id"], favourite_order(), 1).select("landing_day", *REPORT_COLUMNS)

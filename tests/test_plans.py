@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cinerank import jobs
+from cinerank.plans.history import dated_ratings
+from cinerank.plans.ingest import RATING_SCHEMA
 from tests.conftest import tables_dir
 
 
@@ -43,3 +47,9 @@ def test_sweep_reads_ratings_at_most_three_times_for_any_number_of_sets(spark):
     assert plan.count("movie_ratings.parquet") <= 3
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     assert plan.count("WindowGroupLimit") >= 4
+
+
+def test_history_shuffles_stored_ratings_once(spark):
+    stored = spark.createDataFrame([(1, 1, 5, "a")], RATING_SCHEMA)
+    delivered = stored.withColumn("landing_day", F.lit("2006-01-01").cast("date"))
+    assert _plan(dated_ratings(stored, delivered)).count("Exchange hashpartitioning") == 1
