@@ -11,7 +11,14 @@ import pytest
 
 from cinerank.operators.ratings import valid_ratings
 from cinerank.plans import merge, sink, storage
-from cinerank.plans.export import export_ratings, exported_line_counts, left_out_table, write_rating_files
+from cinerank.plans.export import (
+    BLOCKS,
+    export_ratings,
+    exported_line_counts,
+    left_out_table,
+    rating_file_texts,
+    write_rating_files,
+)
 from cinerank.plans.ingest import (
     CATALOGUE_SCHEMA,
     RATING_SCHEMA,
@@ -61,6 +68,15 @@ def test_export_round_trip_is_lossless(spark, scratch):
         write_rating_files(spark, stored, out)
 
 
+def test_export_writes_a_hot_movie_from_blocks(spark, scratch):
+    ids = spark.range(3000)
+    hot = ids.selectExpr("1L AS movie_id", "id AS customer_id", "3 AS rating", "'2005-01-01' AS rating_date")
+    texts = rating_file_texts(hot.unionByName(hot))
+    assert texts.count() <= BLOCKS + 1
+    write_rating_files(spark, hot.unionByName(hot), f"{scratch}/export")
+    assert [tuple(r) for r in exported_line_counts(spark, f"{scratch}/export").collect()] == [(1, 3000)]
+
+
 def test_export_lists_what_rating_files_cannot_carry(spark, scratch):
     fits = [(5, 1, 4, "2005-01-01"), (5, 1, 4, " 2005-01-01\t"), (5, 2, 4, None), (5, 2, 4, " "), (5, 3, -2, "a b")]
     apart = [(-1, 1, 4, "d"), (5, -1, 4, "d"), (5, 1, -1, "d"), (5, 1, 4, "1 May, 2005"), (6, 1, 4, "a\nb")]
