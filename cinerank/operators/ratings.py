@@ -43,9 +43,13 @@ def nest_ratings(valid: DataFrame) -> DataFrame:
     Sorting an array of structs orders by field, with a missing date first. This view
     holds a whole movie in one row, so it is meant for browsing and export of bounded
     movies, not for the ranking path, which works on the flat table.
+
+    Like ratings are brought together before the shuffle, where they compress better: a hot movie's
+    ratings all go to one task.
     """
     item = F.struct("customer_id", "rating", "rating_date")
-    return valid.groupBy("movie_id").agg(F.sort_array(F.collect_list(item)).alias("ratings"))
+    alike = valid.sortWithinPartitions("movie_id", "rating_date", "rating", "customer_id")
+    return alike.groupBy("movie_id").agg(F.sort_array(F.collect_list(item)).alias("ratings"))
 
 
 def _count_and_mean(valid: DataFrame, key: str) -> DataFrame:

@@ -53,3 +53,8 @@ def test_history_shuffles_stored_ratings_once(spark):
     stored = spark.createDataFrame([(1, 1, 5, "a")], RATING_SCHEMA)
     delivered = stored.withColumn("landing_day", F.lit("2006-01-01").cast("date"))
     assert _plan(dated_ratings(stored, delivered)).count("Exchange hashpartitioning") == 1
+
+
+def test_nesting_brings_like_ratings_together_before_the_shuffle(spark):
+    plan = _plan(jobs.nest_ratings(spark, tables_dir("sf0.01")))
+    assert "Sort [movie_id" in plan
