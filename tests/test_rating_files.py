@@ -142,3 +142,14 @@ def test_staged_delivery_matches_direct_parsing(spark, scratch):
     # Only reported lines keep their text.
     with_text = delivery.lines.where("line IS NOT NULL").select(*places, "line")
     same(with_text, rp.bad_customer_lines(rp.rating_lines(files)))
+
+
+def test_files_read_by_one_task_are_parsed_by_several(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from cinerank.plans.ingest import ParsedDelivery
+
+    files = _files(spark, [(f"{i}.txt", f"{i}:\n1,5,d") for i in range(40)]).coalesce(1)
+    parsed = ParsedDelivery.stage(spark, files, f"{scratch}/parsed").parsed
+    assert parsed.count() == 80
+    assert parsed.select(F.col("_metadata.file_path")).distinct().count() > 1

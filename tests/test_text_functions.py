@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cinerank.functions.text import strip_trailing_commas, trim_controls, usable_integer
+from cinerank.functions.text import padded_integer, strip_trailing_commas, trim_controls, usable_integer
 
 
 def test_usable_integers(spark):
@@ -23,6 +23,15 @@ def test_usable_integers(spark):
     assert got["2147483648"] == (2147483648, None)
 
 
+def test_padded_integers_are_usable_integers_once_trimmed(spark):
+    cores = ["5", "+5", "007", "-1", "-001", "-10", "-2", "-0", "", "-", "1.5", "1 2", "９", "2147483648", "u1"]
+    texts = [before + core + after for core in cores for before in ("", " \t", "\x00\n", "\xa0") for after in ("", "\r", " \n ")]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for kind in ("bigint", "int"):
+        rows = df.select("t", padded_integer("t", kind).alias("got"), usable_integer(trim_controls("t"), kind).alias("want"))
+        assert [r for r in rows.collect() if r.got != r.want] == []
+
+
 def test_trim_controls_and_trailing_commas(spark):
     df = spark.createDataFrame([(" \t a b \r",), ("x,,",), ("x,,\r",), ("\x00y\x1f",)], "t string")
     rows = df.select(trim_controls("t").alias("trim"), strip_trailing_commas("t").alias("strip")).collect()
